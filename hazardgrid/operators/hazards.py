@@ -40,8 +40,8 @@ def active_hazards(hazards: DataFrame, as_of: str, min_severity: int = 1, types=
     )
 
 
-def purge_hazards(hazards: DataFrame, as_of: str, mode: str = "expired") -> DataFrame:
-    """The rows that survive a purge.
+def purge_condition(as_of: str, mode: str = "expired") -> Column:
+    """True for rows a purge removes (never null).
 
     'expired' removes rows with ``expires_at < as_of``; 'traffic' does so for
     TRAFFIC rows only; 'school_offpeak' removes every SCHOOL row when
@@ -49,13 +49,19 @@ def purge_hazards(hazards: DataFrame, as_of: str, mode: str = "expired") -> Data
     """
     now = ts(as_of)
     if mode == "expired":
-        return hazards.where(~F.coalesce(F.col("expires_at") < now, F.lit(False)))
-    if mode == "traffic":
-        return hazards.where(~F.coalesce((F.col("type") == "TRAFFIC") & (F.col("expires_at") < now), F.lit(False)))
-    if mode == "school_offpeak":
-        off_peak = ~is_peak(peak_period(now))
-        return hazards.where(~F.coalesce(off_peak & (F.col("type") == "SCHOOL"), F.lit(False)))
-    raise ValueError(f"unknown purge mode {mode!r}")
+        cond = F.col("expires_at") < now
+    elif mode == "traffic":
+        cond = (F.col("type") == "TRAFFIC") & (F.col("expires_at") < now)
+    elif mode == "school_offpeak":
+        cond = ~is_peak(peak_period(now)) & (F.col("type") == "SCHOOL")
+    else:
+        raise ValueError(f"unknown purge mode {mode!r}")
+    return F.coalesce(cond, F.lit(False))
+
+
+def purge_hazards(hazards: DataFrame, as_of: str, mode: str = "expired") -> DataFrame:
+    """The rows that survive a purge (see ``purge_condition``)."""
+    return hazards.where(~purge_condition(as_of, mode))
 
 
 def permit_hazards(validated: DataFrame, as_of: str) -> DataFrame:

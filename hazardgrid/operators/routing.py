@@ -35,6 +35,8 @@ def route_hazards(
     buffer: str | float = "buffer_meters",
     min_severity: str | int | None = "min_severity",
     cell_m: float = 50.0,
+    carry: list[str] | None = None,
+    condition=None,
 ) -> DataFrame:
     """Live hazards within each route's buffer, one row per (route, hazard).
 
@@ -42,13 +44,14 @@ def route_hazards(
     constants. ``distance_m`` is the least planar distance to the polyline,
     rounded half-up to 0.1 m.
     """
-    line_carry = []
-    condition = None
+    line_carry = list(carry or [])
     if isinstance(min_severity, str):
         line_carry.append(min_severity)
-        condition = F.col("severity") >= F.col(min_severity)
+        floor = F.col("severity") >= F.col(min_severity)
+        condition = floor if condition is None else condition & floor
     elif min_severity is not None:
-        condition = F.col("severity") >= F.lit(int(min_severity))
+        floor = F.col("severity") >= F.lit(int(min_severity))
+        condition = floor if condition is None else condition & floor
     pairs = lines_points_within(
         routes,
         hazard_points(live_hazards),
@@ -60,7 +63,7 @@ def route_hazards(
         line_carry=line_carry,
         point_carry=["source_id", "type", "severity", "description"],
     )
-    extra = [buffer] if isinstance(buffer, str) else []
+    extra = ([buffer] if isinstance(buffer, str) else []) + list(carry or [])
     return pairs.select(
         key, "hazard_id", "source_id", "type", "severity", "description",
         round_half_up(F.col("distance"), 1).alias("distance_m"), *extra,

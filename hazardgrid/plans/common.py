@@ -25,3 +25,41 @@ def run_key(data_dir: str, *parts) -> str:
     """A version key naming the inputs and parameters of a run."""
     digest = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return "-".join([digest, *[str(p) for p in parts]])
+
+
+def commit_with_report(
+    spark: SparkSession,
+    df: DataFrame,
+    table_name: str,
+    key: str,
+    metrics: dict,
+    root: str | None = None,
+    extra: dict | None = None,
+    drop: tuple[str, ...] = (),
+    keep=None,
+) -> tuple[DataFrame, dict]:
+    """Write ``df`` as a new table version and store its run counts.
+
+    The counts are collected by ``observe`` during the write itself, so they
+    cost no extra pass; ``keep`` filters rows after they are counted (a purge). A replayed run reuses the committed version and its
+    stored counts.
+    """
+    import uuid
+
+    from pyspark.sql import Observation
+
+    from ..sources.sinks import commit_version, read_report, write_report
+
+    obs = Observation(f"{table_name}-{uuid.uuid4().hex[:8]}")
+    observed = df.observe(obs, *[c.alias(k) for k, c in metrics.items()])
+    if keep is not None:
+        observed = observed.where(keep)
+    observed = observed.drop(*drop)
+    committed, wrote = commit_version(spark, observed, table_name, key, root)
+    if wrote:
+        report = {k: v for k, v in obs.get.items()}
+        report.update(extra or {})
+        write_report(spark, table_name, key, report, root)
+    else:
+        report = read_report(spark, table_name, key, root) or {}
+    return committed, report

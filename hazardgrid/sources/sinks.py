@@ -38,12 +38,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    if not path_exists(spark, path):
-        return None
-    return "\n".join(r.value for r in spark.read.text(path).collect())
-
-
 def safe_key(key: str) -> str:
     return re.sub(r"[^A-Za-z0-9_.=-]+", "_", key)
 
@@ -52,10 +46,10 @@ def version_path(spark: SparkSession, table: str, key: str, root: str | None = N
     return f"{(root or shared_root(spark)).rstrip('/')}/tables/{table}/v={safe_key(key)}"
 
 
-def write_version(
+def commit_version(
     spark: SparkSession, df: DataFrame, table: str, key: str, root: str | None = None, fmt: str = "parquet"
-) -> DataFrame:
-    """Commit ``df`` as version ``key`` of ``table`` and return the committed rows.
+) -> tuple[DataFrame, bool]:
+    """Commit ``df`` as version ``key`` of ``table``; returns (committed rows, written now).
 
     An already committed version (its ``_SUCCESS`` marker exists) is reused as
     is, so replays are harmless. A folder left by a failed attempt is never
@@ -63,11 +57,18 @@ def write_version(
     """
     path = version_path(spark, table, key, root)
     if path_exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.format(fmt).load(path)
+        return spark.read.format(fmt).load(path), False
     if path_exists(spark, path):
         path = f"{path}.attempt-{uuid.uuid4().hex[:8]}"
     df.write.format(fmt).mode("errorifexists").save(path)
-    return spark.read.format(fmt).load(path)
+    return spark.read.format(fmt).load(path), True
+
+
+def write_version(
+    spark: SparkSession, df: DataFrame, table: str, key: str, root: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Commit ``df`` as version ``key`` of ``table`` and return the committed rows."""
+    return commit_version(spark, df, table, key, root, fmt)[0]
 
 
 def write_report(spark: SparkSession, table: str, key: str, report: dict, root: str | None = None) -> dict:
@@ -75,3 +76,32 @@ def write_report(spark: SparkSession, table: str, key: str, report: dict, root:
     path = version_path(spark, table, key, root) + ".report.json"
     write_text(spark, path, json.dumps(report, default=str, sort_keys=True))
     return report
+
+
+def read_report(spark: SparkSession, table: str, key: str, root: str | None = None) -> dict | None:
+    """The stored counts of a committed run, if any."""
+    path = version_path(spark, table, key, root) + ".report.json"
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+    finally:
+        stream.close()
+    return json.loads("\n".join(lines))
+
+
+def committed_versions(spark: SparkSession, table: str, key_prefix: str, root: str | None = None) -> list[str]:
+    """Paths of the committed versions of ``table`` whose key starts with ``key_prefix``."""
+    pattern = version_path(spark, table, key_prefix, root) + "*/_SUCCESS"
+    fs, jpath = _fs(spark, pattern)
+    statuses = fs.globStatus(jpath)
+    if statuses is None:
+        return []
+    return sorted(str(s.getPath().getParent().toString()) for s in statuses)
