@@ -15,6 +15,9 @@ CITY_ZONE = "America/Chicago"
 # ISO local date-time text with an optional fraction: 2026-03-25T22:26:33.000
 ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?$"
 
+# A plain decimal number, optionally signed, with an optional exponent.
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
 # A LINESTRING in WKT: the keyword, then a parenthesised list of points.
 WKT_LINESTRING_PATTERN = r"^\s*(?i:LINESTRING)\s*\(([^()]*)\)\s*$"
 
@@ -25,8 +28,12 @@ def finite(value: Column) -> Column:
 
 
 def parse_double(text: Column) -> Column:
-    """Double from text; empty, NaN, infinite or non-numeric text is null."""
-    return finite(F.trim(text).try_cast("double"))
+    """Double from text; empty, NaN, infinite or non-numeric text is null.
+
+    A pattern test gates the cast, so no NaN or infinity can come out of it.
+    """
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.cast("double"))
 
 
 def parse_iso_local(text: Column, zone: str = CITY_ZONE) -> Column:
@@ -59,7 +66,7 @@ def wkt_points(wkt: Column) -> Column:
     inner = F.regexp_extract(wkt, WKT_LINESTRING_PATTERN, 1)
     matched = wkt.rlike(WKT_LINESTRING_PATTERN)
     tokens = F.transform(F.split(inner, ","), lambda p: F.split(F.trim(p), r"\s+"))
-    numbers = F.transform(tokens, lambda t: F.transform(t, lambda v: finite(v.try_cast("double"))))
+    numbers = F.transform(tokens, lambda t: F.transform(t, lambda v: F.when(v.rlike(NUMBER_PATTERN), v.cast("double"))))
     well_formed = F.forall(
         numbers, lambda p: (F.size(p) == 2) & F.get(p, 0).isNotNull() & F.get(p, 1).isNotNull()
     )

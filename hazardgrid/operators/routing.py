@@ -93,24 +93,31 @@ def score_routes(routes: DataFrame, matches: DataFrame, key: str = "request_id",
     return scored.withColumn("risk_level", bands.risk_level(F.col("risk_score")))
 
 
-def route_length_km(route_col: str = "route"):
-    """Projected polyline length in km, rounded half-up to 2 decimals."""
+def projected_vertices(route_col: str = "route"):
+    """The route's vertices as projected (x, y) metre structs."""
 
     def vertex(p):
         x, y = project(p["lon"], p["lat"])
         return F.struct(x.alias("x"), y.alias("y"))
 
-    pts = F.transform(F.col(route_col), vertex)
-    metres = F.aggregate(
-        F.sequence(F.lit(1), F.greatest(F.size(route_col) - 1, F.lit(1))),
-        F.lit(0.0),
-        lambda acc, i: acc
-        + F.coalesce(
-            F.hypot(F.get(pts, i)["x"] - F.get(pts, i - 1)["x"], F.get(pts, i)["y"] - F.get(pts, i - 1)["y"]),
-            F.lit(0.0),
-        ),
+    return F.transform(F.col(route_col), vertex)
+
+
+def with_route_length(df: DataFrame, route_col: str = "route", out: str = "route_length_km") -> DataFrame:
+    """Add the projected polyline length in km, rounded half-up to 2 decimals.
+
+    Vertices are projected once into a column; consecutive pairs are then
+    zipped, so the cost is linear in the number of vertices.
+    """
+    with_pts = df.withColumn("_pts", projected_vertices(route_col))
+    n = F.size("_pts")
+    steps = F.zip_with(
+        F.slice("_pts", 1, F.greatest(n - 1, F.lit(1))),
+        F.slice("_pts", 2, F.greatest(n - 1, F.lit(1))),
+        lambda a, b: F.coalesce(F.hypot(b["x"] - a["x"], b["y"] - a["y"]), F.lit(0.0)),
     )
-    return round_half_up(metres / 1000.0, 2)
+    metres = F.aggregate(steps, F.lit(0.0), lambda acc, d: acc + d)
+    return with_pts.withColumn(out, round_half_up(metres / 1000.0, 2)).drop("_pts")
 
 
 def assess_routes(routes: DataFrame, matches: DataFrame, as_of: str, key: str = "request_id") -> DataFrame:
@@ -130,7 +137,8 @@ def assess_routes(routes: DataFrame, matches: DataFrame, as_of: str, key: str =
         ).alias("_sorted")
     )
     return (
-        routes.select(key, "buffer_meters", route_length_km().alias("route_length_km"))
+        with_route_length(routes.select(key, "buffer_meters", "route"))
+        .drop("route")
         .join(scores, key, "left")
         .join(ordered, key, "left")
         .select(

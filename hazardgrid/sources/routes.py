@@ -16,31 +16,31 @@ DEFAULT_MIN_SEVERITY = 1
 MAX_ALTERNATIVES = 3
 
 
-def parse_route(coordinates, wkt):
-    """(route, reason) columns: coordinates win over WKT; reason null when usable."""
-    from_wkt = wkt_points(wkt)
-    use_coords = coordinates.isNotNull()
-    points = F.when(use_coords, coordinates).otherwise(from_wkt)
-    reason = (
-        F.when(coordinates.isNull() & wkt.isNull(), F.lit("no_input"))
-        .when(use_coords & ~F.coalesce(coordinate_points_valid(coordinates), F.lit(False)), F.lit("bad_coordinates"))
-        .when(~use_coords & from_wkt.isNull(), F.lit("malformed_wkt"))
-        .when(F.size(points) < 2, F.lit("too_few_points"))
-    )
-    return F.when(reason.isNull(), as_lonlat_structs(points)), reason
-
-
 def load_routes(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Normalise route requests; returns (valid routes, rejected requests with reason).
 
-    Repeated request rows count once. Valid rows carry ``route``,
-    ``buffer_meters`` (default 25) and ``min_severity`` (default 1).
+    Coordinates win over WKT. Repeated request rows count once. Valid rows
+    carry ``route``, ``buffer_meters`` (default 25) and ``min_severity``
+    (default 1). The WKT is parsed once into a column that the checks reuse.
     """
-    deduped = requests.dropDuplicates(["request_id"])
-    route, reason = parse_route(F.col("coordinates"), F.col("route_wkt"))
-    parsed = deduped.select(
+    deduped = requests.dropDuplicates(["request_id"]).select(
+        "request_id", "coordinates", "route_wkt", "buffer_meters", "min_severity",
+        wkt_points(F.col("route_wkt")).alias("_wkt_pts"),
+    )
+    coords, wkt_pts = F.col("coordinates"), F.col("_wkt_pts")
+    use_coords = coords.isNotNull()
+    checked = deduped.select(
+        "request_id", "buffer_meters", "min_severity",
+        F.when(use_coords, coords).otherwise(wkt_pts).alias("_pts"),
+        F.when(coords.isNull() & F.col("route_wkt").isNull(), F.lit("no_input"))
+        .when(use_coords & ~F.coalesce(coordinate_points_valid(coords), F.lit(False)), F.lit("bad_coordinates"))
+        .when(~use_coords & wkt_pts.isNull(), F.lit("malformed_wkt"))
+        .alias("_bad"),
+    )
+    reason = F.coalesce(F.col("_bad"), F.when(F.size("_pts") < 2, F.lit("too_few_points")))
+    parsed = checked.select(
         "request_id",
-        route.alias("route"),
+        F.when(reason.isNull(), as_lonlat_structs(F.col("_pts"))).alias("route"),
         reason.alias("reason"),
         F.coalesce(F.col("buffer_meters"), F.lit(DEFAULT_BUFFER_M)).alias("buffer_meters"),
         F.coalesce(F.col("min_severity"), F.lit(DEFAULT_MIN_SEVERITY)).alias("min_severity"),

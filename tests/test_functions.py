@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazardgrid.functions import bands
 from hazardgrid.functions.calendar import is_peak, next_peak, peak_period
 from hazardgrid.functions.geo import project_point
-from hazardgrid.operators.routing import route_length_km, score_routes
+from hazardgrid.operators.routing import score_routes, with_route_length
 from hazardgrid.operators.traffic import classify_congestion
 from hazardgrid.sources.routes import load_routes
 from hazardgrid.sources.tables import ROUTE_REQUESTS
@@ -164,7 +164,7 @@ def test_route_lengths(spark):
         (3, ts, [[-87.6298, 41.8781], [-87.6298, 41.8781], [-87.6450, 41.9150]], None, None, None, None),
     ]
     valid, _ = load_routes(_requests(spark, rows))
-    got = {r[0]: r[1] for r in valid.select("request_id", route_length_km()).collect()}
+    got = {r[0]: r[1] for r in with_route_length(valid).select("request_id", "route_length_km").collect()}
     assert got == {1: 1.39, 2: 4.29, 3: 4.29}
 
 
