@@ -65,7 +65,7 @@ def wkt_points(wkt: Column) -> Column:
     """
     inner = F.regexp_extract(wkt, WKT_LINESTRING_PATTERN, 1)
     matched = wkt.rlike(WKT_LINESTRING_PATTERN)
-    tokens = F.transform(F.split(inner, ","), lambda p: F.split(F.trim(p), r"\s+"))
+    tokens = F.transform(F.split(inner, ","), lambda p: F.split(F.regexp_replace(p, r"^\s+|\s+$", ""), r"\s+"))
     numbers = F.transform(tokens, lambda t: F.transform(t, lambda v: F.when(v.rlike(NUMBER_PATTERN), v.cast("double"))))
     well_formed = F.forall(
         numbers, lambda p: (F.size(p) == 2) & F.get(p, 0).isNotNull() & F.get(p, 1).isNotNull()

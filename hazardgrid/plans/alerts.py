@@ -23,6 +23,7 @@ from ..sources.routes import wkt_route
 from ..sources.sinks import commit_version, committed_versions, read_report, write_report
 from ..sources.tables import ALERT_LOG_COLUMNS
 from .common import DEFAULT_AS_OF, live_hazards, run_key, table
+from .sql_text import AS_OF_SQL
 
 HISTORY_COLUMNS = ["run_id", *ALERT_LOG_COLUMNS]
 
@@ -288,3 +289,34 @@ def subscriber_exposure(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
             F.coalesce(F.col("alerts_last_24h"), F.lit(0)).alias("alerts_last_24h"),
         )
     )
+
+
+# ---------------------------------------------------------------- SQL statements of the answers
+
+ALERTABLE_SUBSCRIPTIONS_SQL = """
+SELECT id, user_id, route_wkt, push_token, severity_threshold, route_name FROM route_subscriptions
+WHERE alert_enabled IS TRUE AND push_token IS NOT NULL AND push_token <> ''
+"""
+
+RECENT_ALERT_KEYS_SQL = f"""
+SELECT DISTINCT user_id, hazard_source_id FROM alert_log
+WHERE sent_at > {AS_OF_SQL} - INTERVAL 4 HOUR AND sent_at <= {AS_OF_SQL}
+"""
+
+ALERT_STATS_SQL = f"""
+SELECT count(*) AS total_alerts, count(DISTINCT user_id) AS unique_users,
+       count(*) FILTER (WHERE sent_at > {AS_OF_SQL} - INTERVAL 24 HOUR AND sent_at <= {AS_OF_SQL}) AS alerts_last_24h
+FROM alert_log
+"""
+
+ALERT_HISTORY_PURGE_SQL = f"""
+SELECT * FROM alert_log WHERE sent_at IS NULL OR sent_at >= {AS_OF_SQL} - INTERVAL 30 DAY
+"""
+
+DELIVERY_FAILURE_REPORT_SQL = """
+WITH dated AS (SELECT CAST(sent_at AT TIME ZONE 'UTC' AS DATE) AS day, * FROM alert_log WHERE sent_at IS NOT NULL),
+totals AS (SELECT day, count(*) AS day_total FROM dated GROUP BY day)
+SELECT d.day, d.error_message, count(*) AS failures, t.day_total, count(*) / t.day_total AS failure_rate
+FROM dated d JOIN totals t USING (day) WHERE d.delivery_status = 'failed'
+GROUP BY d.day, d.error_message, t.day_total
+"""

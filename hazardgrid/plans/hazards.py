@@ -21,6 +21,7 @@ from ..operators import traffic as TR
 from ..sources import feeds
 from ..sources.tables import HAZARD_COLUMNS
 from .common import DEFAULT_AS_OF, commit_with_report, live_hazards, run_key, table
+from .sql_text import AS_OF_SQL, CITY_ZONE_SQL, iso_date, iso_local, local_date, num, xy
 
 # The city the feeds cover; air-quality rows without a reporting area belong to it.
 CITY_NAME = "Lakeport"
@@ -351,3 +352,114 @@ def weather_context_ingest(spark: SparkSession, data_dir: str, root: str | None
     nxt = latest.withColumn("multiplier", bands.wind_multiplier(F.col("wind_speed_mph"))).drop("landed_at")
     out, _ = commit_with_report(spark, nxt, "weather", run_key(data_dir, "weather"), {"cities_written": F.count(F.lit(1))}, root)
     return out
+
+
+# ---------------------------------------------------------------- SQL statements of the answers
+
+_PX, _PY = xy("longitude", "latitude")
+_CX, _CY = xy("c_longitude", "c_latitude")
+
+ACTIVE_HAZARDS_SQL = f"""
+SELECT * FROM hazard_snapshot
+WHERE expires_at > {AS_OF_SQL} AND severity >= 1 AND type IN ('PERMIT', 'TRAFFIC', 'SCHOOL', 'AQI')
+"""
+
+HAZARDS_PURGE_SQL = f"""
+SELECT * FROM hazard_snapshot WHERE NOT coalesce(expires_at < {AS_OF_SQL}, false)
+"""
+
+PROJECT_POINTS_SQL = f"""
+SELECT id, longitude, latitude, {_PX} AS x, {_PY} AS y FROM hazard_snapshot
+"""
+
+PERMITS_SCAN_SQL = f"""
+WITH latest AS (
+  SELECT * FROM permit_feed QUALIFY row_number() OVER (PARTITION BY permit_ ORDER BY landed_at DESC, id) = 1),
+typed AS (
+  SELECT permit_ AS permit_number, permit_type, work_description,
+         trim(concat_ws(' ', coalesce(street_number, ''), coalesce(street_direction, ''), coalesce(street_name, ''))) AS address,
+         {num('longitude')} AS longitude, {num('latitude')} AS latitude, {iso_date('issue_date')} AS issue_date, landed_at
+  FROM latest)
+SELECT * FROM typed WHERE longitude IS NOT NULL AND latitude IS NOT NULL
+"""
+
+COMPLAINTS_SCAN_SQL = f"""
+WITH latest AS (
+  SELECT * FROM complaint_feed QUALIFY row_number() OVER (PARTITION BY sr_number ORDER BY landed_at DESC) = 1),
+typed AS (
+  SELECT sr_number AS service_request_id, sr_short_code AS complaint_type, sr_type AS description,
+         {num('longitude')} AS longitude, {num('latitude')} AS latitude, {iso_local('created_date')} AS created_date,
+         status, street_address, landed_at
+  FROM latest)
+SELECT * FROM typed WHERE longitude IS NOT NULL AND latitude IS NOT NULL
+"""
+
+DEMOLITION_PERMITS_SQL = f"""
+SELECT * FROM ({PERMITS_SCAN_SQL})
+WHERE (contains(permit_type, 'WRECKING') OR contains(permit_type, 'DEMOLITION'))
+  AND issue_date >= {local_date(AS_OF_SQL)} - 365
+"""
+
+RELEVANT_COMPLAINTS_SQL = f"""
+SELECT * FROM ({COMPLAINTS_SCAN_SQL})
+WHERE created_date >= {AS_OF_SQL} - INTERVAL 48 HOUR
+  AND (coalesce(complaint_type IN ('SVR', 'NOI'), false)
+       OR coalesce(regexp_matches(upper(description), 'DUST|DEMOLITION|CONSTRUCTION|DEBRIS'), false))
+"""
+
+VALIDATED_PERMITS_SQL = f"""
+WITH p AS (SELECT *, {_PX} AS px, {_PY} AS py FROM ({DEMOLITION_PERMITS_SQL})),
+c AS (SELECT service_request_id, complaint_type, longitude AS c_longitude, latitude AS c_latitude FROM ({RELEVANT_COMPLAINTS_SQL})),
+cp AS (SELECT *, {_CX} AS cx, {_CY} AS cy FROM c),
+pairs AS (
+  SELECT p.permit_number, p.permit_type, p.address, p.issue_date, p.longitude, p.latitude,
+         cp.service_request_id, cp.complaint_type, sqrt((p.px - cp.cx) * (p.px - cp.cx) + (p.py - cp.cy) * (p.py - cp.cy)) AS d
+  FROM p, cp)
+SELECT permit_number, permit_type, address, issue_date, longitude, latitude, service_request_id, complaint_type,
+       d AS distance_to_complaint
+FROM pairs WHERE d <= 200
+QUALIFY row_number() OVER (PARTITION BY permit_number ORDER BY d, service_request_id) = 1
+"""
+
+WEATHER_SCAN_SQL = """
+SELECT city, to_timestamp(dt) AS observed_at, coalesce(wind.speed, 0.0) AS wind_speed_mph,
+       coalesce(wind.deg, 0.0) AS wind_deg, coalesce(wind.gust, 0.0) AS wind_gust_mph,
+       coalesce(main.temp, 0.0) AS temp_f, coalesce(main.humidity, 0.0) AS humidity,
+       coalesce(weather[1].description, '') AS description, landed_at
+FROM weather_feed
+"""
+
+WEATHER_UPSERT_SQL = f"""
+SELECT * FROM ({WEATHER_SCAN_SQL})
+QUALIFY row_number() OVER (PARTITION BY city ORDER BY observed_at DESC, landed_at DESC, wind_speed_mph DESC, description DESC) = 1
+"""
+
+WIND_AMPLIFIER_SQL = f"""
+SELECT city, wind_speed_mph,
+       CASE WHEN wind_speed_mph IS NULL OR wind_speed_mph <= 15 THEN 1.0
+            ELSE round(CAST(1 + least(1.0, (wind_speed_mph - 15) / 15) AS DECIMAL(18, 6)), 2)::DOUBLE END AS multiplier
+FROM ({WEATHER_UPSERT_SQL})
+"""
+
+AQI_BANDS_SQL = """
+SELECT DISTINCT coalesce(aqi, 0) AS aqi,
+  CASE WHEN coalesce(aqi, 0) >= 201 THEN 5 WHEN coalesce(aqi, 0) >= 151 THEN 4 WHEN coalesce(aqi, 0) >= 101 THEN 3
+       WHEN coalesce(aqi, 0) >= 51 THEN 2 ELSE 1 END AS severity,
+  CASE WHEN coalesce(aqi, 0) >= 301 THEN 'Hazardous' WHEN coalesce(aqi, 0) >= 201 THEN 'Very Unhealthy'
+       WHEN coalesce(aqi, 0) >= 151 THEN 'Unhealthy' WHEN coalesce(aqi, 0) >= 101 THEN 'Unhealthy for Sensitive Groups'
+       WHEN coalesce(aqi, 0) >= 51 THEN 'Moderate' ELSE 'Good' END AS category
+FROM aqi_feed
+"""
+
+PEAK_PERIODS_SQL = f"""
+WITH i AS (SELECT DISTINCT created_at AS instant FROM hazard_snapshot WHERE created_at IS NOT NULL),
+l AS (SELECT instant, timezone({CITY_ZONE_SQL}, instant) AS local_time FROM i),
+p AS (
+  SELECT instant, local_time,
+    CASE WHEN isodow(local_time) >= 6 THEN 'weekend'
+         WHEN CAST(local_time AS TIME) >= TIME '07:00:00' AND CAST(local_time AS TIME) < TIME '09:00:00' THEN 'morning_dropoff'
+         WHEN CAST(local_time AS TIME) >= TIME '14:00:00' AND CAST(local_time AS TIME) < TIME '16:00:00' THEN 'afternoon_pickup'
+         ELSE 'off_peak' END AS period
+  FROM l)
+SELECT instant, local_time, period, period IN ('morning_dropoff', 'afternoon_pickup') AS is_peak FROM p
+"""

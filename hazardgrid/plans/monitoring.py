@@ -11,6 +11,7 @@ from ..sources import feeds
 from ..sources.sinks import write_version
 from .common import DEFAULT_AS_OF, live_hazards, run_key, table
 from .hazards import CITY_NAME, active_schools, weather_upsert
+from .sql_text import AS_OF_SQL, local_date
 
 
 def hazard_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -82,3 +83,49 @@ def monitoring_dashboard(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     for f in figures[1:]:
         out = out.unionByName(f)
     return write_version(spark, out, "dashboard", run_key(data_dir, as_of), root)
+
+
+# ---------------------------------------------------------------- SQL statements of the answers
+
+LIVE_SQL = f"SELECT * FROM hazard_snapshot WHERE expires_at > {AS_OF_SQL}"
+
+HAZARD_SUMMARY_SQL = f"""
+WITH live AS ({LIVE_SQL})
+SELECT type, count(*) AS hazard_count, avg(severity) AS avg_severity, max(severity) AS max_severity
+FROM live GROUP BY type
+UNION ALL
+SELECT 'ALL', count(*), avg(severity), max(severity) FROM live
+"""
+
+SEVERITY_DISTRIBUTION_SQL = f"""
+SELECT severity, count(*) AS hazard_count FROM ({LIVE_SQL}) GROUP BY severity ORDER BY severity
+"""
+
+MAP_HAZARDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY severity DESC, created_at DESC NULLS LAST, id) AS INTEGER) AS rank,
+       id, type, severity, longitude, latitude, description, source_id, created_at, expires_at
+FROM ({LIVE_SQL}) ORDER BY rank LIMIT 500
+"""
+
+HAZARD_DETAILS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY severity DESC, created_at DESC NULLS LAST, id) AS INTEGER) AS rank,
+       type, severity, description, source_id, strftime(expires_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M') AS expires
+FROM ({LIVE_SQL})
+"""
+
+HAZARD_TREND_DAILY_SQL = f"""
+SELECT {local_date('created_at')} AS day, type, count(*) AS new_hazards, avg(severity) AS avg_severity,
+       max(severity) AS max_severity
+FROM hazard_snapshot WHERE created_at IS NOT NULL GROUP BY 1, 2
+"""
+
+PERSISTENT_POOR_AIR_AREAS_SQL = """
+WITH obs AS (
+  SELECT coalesce(reporting_area, 'Lakeport') AS reporting_area, coalesce(parameter_name, 'Unknown') AS parameter,
+         coalesce(aqi, 0) AS aqi, date_observed
+  FROM aqi_feed)
+SELECT reporting_area, parameter, count(DISTINCT date_observed) AS observed_days,
+       count(DISTINCT CASE WHEN aqi >= 101 THEN date_observed END) AS poor_days, max(aqi) AS peak_aqi,
+       count(DISTINCT CASE WHEN aqi >= 101 THEN date_observed END) / count(DISTINCT date_observed) AS poor_share
+FROM obs GROUP BY 1, 2
+"""

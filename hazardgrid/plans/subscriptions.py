@@ -92,3 +92,23 @@ def recent_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def owned_by(rows: DataFrame, users: DataFrame) -> DataFrame:
     """Rows whose ``user_id`` is in ``users`` (a data filter, not access control)."""
     return rows.join(users.select("user_id").distinct(), "user_id", "left_semi")
+
+
+# ---------------------------------------------------------------- SQL statements of the answers
+
+OWNED_ROWS_SQL = """
+SELECT * FROM route_subscriptions WHERE user_id IN (SELECT user_id FROM api_calls)
+"""
+
+RECENT_SUBSCRIPTIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC NULLS LAST, id) AS INTEGER) AS rank,
+       id, user_id, route_name, alert_enabled, severity_threshold, created_at
+FROM route_subscriptions ORDER BY rank LIMIT 100
+"""
+
+USER_SUBSCRIPTIONS_SQL = """
+SELECT id, user_id,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC NULLS LAST, id) AS INTEGER) AS position,
+       route_name, route_wkt, alert_enabled, severity_threshold, created_at
+FROM route_subscriptions
+"""
