@@ -163,9 +163,46 @@ def project_point(lon: float, lat: float, zone: TransverseMercator = ILLINOIS_EA
 
 
 def with_xy(df, lon: str = "longitude", lat: str = "latitude", x: str = "x", y: str = "y", zone=ILLINOIS_EAST):
-    """Add projected metre columns to a table of points."""
-    px, py = project(F.col(lon), F.col(lat), zone)
-    return df.withColumns({x: px, y: py})
+    """Add projected metre columns ``x``, ``y`` to a table of points.
+
+    The series is evaluated in four chained projections of small
+    expressions (angles, trigonometry, series terms, coordinates). Each
+    intermediate is used several times by the next, so Catalyst keeps the
+    steps apart, every step compiles to compact generated code, and nothing
+    is evaluated twice.
+    """
+    e2, ep2, a, k0 = zone.e2, zone.ep2, zone.a, zone.k0
+    c0, c2, c4, c6 = zone.meridian_coefficients()
+    m0 = zone.meridian_arc(math.radians(zone.lat0))
+    tmp = [f"_{x}_{k}" for k in ("phi", "lam", "sin", "cos", "tan", "n", "t", "c", "a", "m")]
+    phi, lam, sn, cs, tn, n, t, c, aa, m = (F.col(k) for k in tmp)
+    out = df.withColumns({tmp[0]: F.radians(F.col(lat)), tmp[1]: F.radians(F.col(lon)) - F.lit(math.radians(zone.lon0))})
+    out = out.withColumns({tmp[2]: F.sin(phi), tmp[3]: F.cos(phi), tmp[4]: F.tan(phi)})
+    out = out.withColumns({
+        tmp[5]: F.lit(a) / F.sqrt(F.lit(1.0) - F.lit(e2) * sn * sn),
+        tmp[6]: tn * tn,
+        tmp[7]: F.lit(ep2) * cs * cs,
+        tmp[8]: lam * cs,
+        tmp[9]: F.lit(a) * (
+            F.lit(c0) * phi - F.lit(c2) * F.sin(phi * 2) + F.lit(c4) * F.sin(phi * 4) - F.lit(c6) * F.sin(phi * 6)
+        ),
+    })
+    a2 = aa * aa
+    out = out.withColumns({
+        x: F.lit(zone.false_easting) + F.lit(k0) * n * aa * (
+            F.lit(1.0)
+            + (F.lit(1.0) - t + c) * a2 / 6.0
+            + (F.lit(5.0) - t * 18.0 + t * t + c * 72.0 - F.lit(58.0 * ep2)) * a2 * a2 / 120.0
+        ),
+        y: F.lit(zone.false_northing) + F.lit(k0) * (
+            m - F.lit(m0) + n * tn * a2 * (
+                F.lit(0.5)
+                + (F.lit(5.0) - t + c * 9.0 + c * c * 4.0) * a2 / 24.0
+                + (F.lit(61.0) - t * 58.0 + t * t + c * 600.0 - F.lit(330.0 * ep2)) * a2 * a2 / 720.0
+            )
+        ),
+    })
+    return out.drop(*tmp)
 
 
 def point_segment_distance(px: Column, py: Column, ax: Column, ay: Column, bx: Column, by: Column) -> Column:

@@ -93,3 +93,15 @@ def linestring_wkt(route: Column) -> Column:
     """LINESTRING text of a (lon, lat) struct array, shortest round-trip numbers."""
     pairs = F.transform(route, lambda p: F.concat_ws(" ", p["lon"].cast("string"), p["lat"].cast("string")))
     return F.concat(F.lit("LINESTRING("), F.array_join(pairs, ", "), F.lit(")"))
+
+
+def with_computed_once(df, **named: Column):
+    """Add expensive columns that later filters cannot re-evaluate.
+
+    Catalyst pushes a filter below the projection that defines its columns by
+    inlining their expressions, so a filter on a parsed value would parse
+    again. Values produced by a generator (``inline`` of a one-element array)
+    are a barrier: filters on them stay above it, and each row is parsed once.
+    """
+    packed = F.array(F.struct(*[expr.alias(name) for name, expr in named.items()]))
+    return df.select("*", F.inline(packed))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import bands
-from ..sources.routes import wkt_route
+from ..sources.routes import with_wkt_route
 from .hazards import ts
 from .merges import DEFAULT_ROUTE_NAME, DEFAULT_THRESHOLD, stable_uuid
 from .routing import route_hazards
@@ -52,14 +52,14 @@ def subscription_matches(subs: DataFrame, live_hazards: DataFrame, buffer_m: flo
     Output per (subscription_id, source_id): user_id, route_name, push_token,
     type, severity, description, distance_m.
     """
-    routes = subs.select(
+    routes = with_wkt_route(subs.select(
         F.col("id").alias("subscription_id"),
         "user_id",
         "route_name",
         "push_token",
         F.coalesce(F.col("severity_threshold"), F.lit(DEFAULT_THRESHOLD)).alias("_threshold"),
-        wkt_route(F.col("route_wkt")).alias("route"),
-    ).where(F.col("route").isNotNull())
+        "route_wkt",
+    )).where(F.col("route").isNotNull()).drop("route_wkt")
     keyed = live_hazards.where(F.col("source_id").isNotNull())
     return route_hazards(
         routes, keyed, key="subscription_id", buffer=buffer_m, min_severity="_threshold",

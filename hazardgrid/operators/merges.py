@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.parse import wkt_points
+from ..functions.parse import with_computed_once, wkt_points
 from ..sources.tables import HAZARD_COLUMNS, SUBSCRIPTION_COLUMNS
 from .hazards import ts
 
@@ -148,12 +148,12 @@ def subscribe_calls(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
         "name": F.coalesce(F.col("route_name"), F.lit(DEFAULT_ROUTE_NAME)),
         "threshold": F.coalesce(F.col("severity_threshold"), F.lit(DEFAULT_THRESHOLD)),
     })
-    pts = wkt_points(F.col("route_wkt"))
+    subs = with_computed_once(subs, _n_points=F.size(wkt_points(F.col("route_wkt"))))
     reason = (
-        F.when(pts.isNull() | (F.size(pts) < 2), F.lit("invalid_route"))
+        F.when(F.col("_n_points") < 2, F.lit("invalid_route"))
         .when((F.col("threshold") < 1) | (F.col("threshold") > 5), F.lit("threshold_out_of_range"))
     )
-    tagged = subs.withColumn("reason", reason)
+    tagged = subs.withColumn("reason", reason).drop("_n_points")
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import bands
-from ..functions.geo import project, round_half_up
-from .spatial import lines_points_within, points_points_within
+from ..functions.geo import round_half_up
+from .spatial import lines_points_within, points_points_within, route_segments
 
 ROUTE_BUFFER_M = 25.0
 NEARBY_RADIUS_M = 500.0
@@ -93,37 +93,31 @@ def score_routes(routes: DataFrame, matches: DataFrame, key: str = "request_id",
     return scored.withColumn("risk_level", bands.risk_level(F.col("risk_score")))
 
 
-def projected_vertices(route_col: str = "route"):
-    """The route's vertices as projected (x, y) metre structs."""
-
-    def vertex(p):
-        x, y = project(p["lon"], p["lat"])
-        return F.struct(x.alias("x"), y.alias("y"))
-
-    return F.transform(F.col(route_col), vertex)
-
-
-def with_route_length(df: DataFrame, route_col: str = "route", out: str = "route_length_km") -> DataFrame:
+def with_route_length(df: DataFrame, key: str = "request_id", route_col: str = "route", out: str = "route_length_km") -> DataFrame:
     """Add the projected polyline length in km, rounded half-up to 2 decimals.
 
-    Vertices are projected once into a column; consecutive pairs are then
-    zipped, so the cost is linear in the number of vertices.
+    The length is the sum of the route's projected segments, aggregated per
+    route (a partial/final aggregate) and joined back.
     """
-    with_pts = df.withColumn("_pts", projected_vertices(route_col))
-    n = F.size("_pts")
-    steps = F.zip_with(
-        F.slice("_pts", 1, F.greatest(n - 1, F.lit(1))),
-        F.slice("_pts", 2, F.greatest(n - 1, F.lit(1))),
-        lambda a, b: F.coalesce(F.hypot(b["x"] - a["x"], b["y"] - a["y"]), F.lit(0.0)),
-    )
-    metres = F.aggregate(steps, F.lit(0.0), lambda acc, d: acc + d)
-    return with_pts.withColumn(out, round_half_up(metres / 1000.0, 2)).drop("_pts")
+    segs = route_segments(df, [key], route=route_col)
+    lengths = segs.groupBy(key).agg(F.sum(F.hypot(F.col("bx") - F.col("ax"), F.col("by") - F.col("ay"))).alias("_m"))
+    return df.join(lengths, key, "left").withColumn(
+        out, round_half_up(F.coalesce(F.col("_m"), F.lit(0.0)) / 1000.0, 2)
+    ).drop("_m")
 
 
 def assess_routes(routes: DataFrame, matches: DataFrame, as_of: str, key: str = "request_id") -> DataFrame:
-    """Full report per route: length, score, level, message, counts and ordered hazards."""
-    scores = score_routes(routes, matches, key)
-    ordered = matches.groupBy(key).agg(
+    """Full report per route: length, score, level, message, counts and ordered hazards.
+
+    Count, highest severity, weighted sum and the ordered hazard list come
+    from one aggregate over the matches; routes without matches keep zeros
+    and an empty list.
+    """
+    b_dm = bands.decimetres(F.col("buffer_meters"))
+    per_route = matches.groupBy(key).agg(
+        F.count(F.lit(1)).cast("int").alias("_count"),
+        F.max("severity").alias("_highest"),
+        F.sum(bands.hazard_weight(F.col("severity"), bands.decimetres(F.col("distance_m")), b_dm)).alias("_w"),
         F.sort_array(
             F.collect_list(
                 F.struct(
@@ -134,23 +128,24 @@ def assess_routes(routes: DataFrame, matches: DataFrame, as_of: str, key: str =
                     F.struct("source_id", "type", "severity", "description", "distance_m").alias("h"),
                 )
             )
-        ).alias("_sorted")
+        ).alias("_sorted"),
     )
+    score = bands.risk_score_from_sum(F.col("_w"), bands.decimetres(F.col("buffer_meters")))
+    count = F.coalesce(F.col("_count"), F.lit(0))
     return (
-        with_route_length(routes.select(key, "buffer_meters", "route"))
+        with_route_length(routes.select(key, "buffer_meters", "route"), key)
         .drop("route")
-        .join(scores, key, "left")
-        .join(ordered, key, "left")
+        .join(per_route, key, "left")
         .select(
             key,
             F.lit(as_of).cast("timestamp").alias("checked_at"),
             "buffer_meters",
             "route_length_km",
-            "risk_score",
-            "risk_level",
-            bands.risk_message(F.col("risk_level"), F.col("hazard_count")).alias("message"),
-            "hazard_count",
-            "highest_severity",
+            score.alias("risk_score"),
+            bands.risk_level(score).alias("risk_level"),
+            bands.risk_message(bands.risk_level(score), count).alias("message"),
+            count.alias("hazard_count"),
+            F.coalesce(F.col("_highest"), F.lit(0)).alias("highest_severity"),
             F.coalesce(F.transform("_sorted", lambda s: s["h"]), F.array().cast(f"array<{HAZARD_STRUCT}>")).alias(
                 "hazards"
             ),

@@ -5,11 +5,22 @@ bounding-box predicate plans as a nested-loop join. Here each point gets the
 one square cell that contains it, and each probing shape (a route segment or a
 point) is expanded to every cell its bounding box, grown by the radius,
 touches. The equi-join on the cell key then yields a superset of the pairs
-within the radius, which an exact distance test trims. The join is an ordinary
-shuffled or broadcast hash join that AQE can re-plan and split when skewed.
-
-Long segments are cut into pieces no longer than the cell size before their
-cells are listed, so a diagonal covers a band of cells rather than a square.
+within the radius, which an exact distance test trims.
+
+The join is a shuffled hash join on the cell, building on the point side.
+It is never broadcast from a static estimate: the probing side is an
+explosion of its input (many cells per segment), which Spark's size estimate
+does not multiply, so a broadcast chosen before running could hold a table
+hundreds of times larger than estimated. AQE still splits skewed cells.
+
+The exact distance is computed once per candidate pair behind a generator,
+so the distance filter is not pushed into the join condition, where it
+evaluated several times slower.
+
+Long segments are cut into pieces of at most two cells before their cells are
+listed, so a diagonal covers a band of cells rather than a square. Cells are
+generated with ``explode(sequence(...))`` over plain columns, keeping the
+arithmetic in generated code rather than in interpreted lambdas.
 """
 
 from __future__ import annotations
@@ -17,7 +28,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geo import point_segment_distance, project
+from ..functions.geo import point_segment_distance, with_xy
+from ..functions.parse import with_computed_once
 
 CELL_SHIFT = 4294967296  # 2**32: cell key = cx * 2**32 + cy, unique for int cell indices
 
@@ -30,63 +42,69 @@ def point_cell(x: Column, y: Column, cell_m: float) -> Column:
     return cell_key(F.floor(x / cell_m), F.floor(y / cell_m))
 
 
-def box_cells(x0: Column, y0: Column, x1: Column, y1: Column, cell_m: float) -> Column:
-    """Keys of every cell meeting the box [x0, x1] x [y0, y1]."""
-    return F.flatten(
-        F.transform(
-            F.sequence(F.floor(x0 / cell_m), F.floor(x1 / cell_m)),
-            lambda i: F.transform(F.sequence(F.floor(y0 / cell_m), F.floor(y1 / cell_m)), lambda j: cell_key(i, j)),
-        )
-    )
+def explode_box_cells(df: DataFrame, x0: Column, y0: Column, x1: Column, y1: Column, cell_m: float, out: str = "_cell") -> DataFrame:
+    """One row per cell meeting the box [x0, x1] x [y0, y1], keyed in column ``out``.
 
+    Two ``explode(sequence(...))`` generators over plain columns, so the box
+    arithmetic stays in generated code.
+    """
+    ranged = df.withColumns({
+        "_cx0": F.floor(x0 / cell_m), "_cx1": F.floor(x1 / cell_m),
+        "_cy0": F.floor(y0 / cell_m), "_cy1": F.floor(y1 / cell_m),
+    })
+    return (
+        ranged.withColumn("_cx", F.explode(F.sequence("_cx0", "_cx1")))
+        .withColumn("_cy", F.explode(F.sequence("_cy0", "_cy1")))
+        .withColumn(out, cell_key(F.col("_cx"), F.col("_cy")))
+        .drop("_cx0", "_cx1", "_cy0", "_cy1", "_cx", "_cy")
+    )
 
-def segment_cells(ax: Column, ay: Column, bx: Column, by: Column, radius: Column, cell_m: float) -> Column:
-    """Distinct keys of the cells within ``radius`` of the segment's pieces' boxes."""
-    pieces = F.greatest(F.lit(1), F.ceil(F.hypot(bx - ax, by - ay) / cell_m)).cast("int")
 
-    def piece(k: Column) -> Column:
-        f0 = k / pieces
-        f1 = (k + 1) / pieces
-        px0, py0 = ax + (bx - ax) * f0, ay + (by - ay) * f0
-        px1, py1 = ax + (bx - ax) * f1, ay + (by - ay) * f1
-        return box_cells(
-            F.least(px0, px1) - radius,
-            F.least(py0, py1) - radius,
-            F.greatest(px0, px1) + radius,
-            F.greatest(py0, py1) + radius,
-            cell_m,
-        )
+def explode_segment_cells(segs: DataFrame, radius: Column, cell_m: float, piece_m: float | None = None) -> DataFrame:
+    """One row per (segment, cell) for the cells within ``radius`` of the segment.
 
-    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), pieces - 1), piece)))
+    A segment is cut into pieces no longer than ``piece_m`` (default twice the
+    cell) and each piece lists the cells of its box grown by the radius, so a
+    long diagonal covers a band of cells. Neighbouring pieces may list a cell
+    twice; the per-pair minimum downstream absorbs that.
+    """
+    piece_m = float(piece_m or 2 * cell_m)
+    dx, dy = F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")
+    pieces = segs.withColumn("_n", F.greatest(F.lit(1), F.ceil(F.hypot(dx, dy) / piece_m)).cast("int"))
+    pieces = pieces.withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
+    f0 = F.col("_k") / F.col("_n")
+    f1 = (F.col("_k") + 1) / F.col("_n")
+    pieces = pieces.withColumns({
+        "_px0": F.col("ax") + dx * f0, "_py0": F.col("ay") + dy * f0,
+        "_px1": F.col("ax") + dx * f1, "_py1": F.col("ay") + dy * f1,
+    })
+    cells = explode_box_cells(
+        pieces,
+        F.least("_px0", "_px1") - radius, F.least("_py0", "_py1") - radius,
+        F.greatest("_px0", "_px1") + radius, F.greatest("_py0", "_py1") + radius,
+        cell_m,
+    )
+    return cells.drop("_n", "_k", "_px0", "_py0", "_px1", "_py1")
 
 
 def route_segments(routes: DataFrame, keys: list[str], route: str = "route", carry: list[str] | None = None) -> DataFrame:
     """One row per consecutive vertex pair of each route, ends projected to metres.
 
-    A route of n vertices gives n - 1 segments; repeated vertices give
-    zero-length segments, which behave as points.
+    Consecutive pairs are zipped and exploded first, then projected with plain
+    column expressions. A route of n vertices gives n - 1 segments; repeated
+    vertices give zero-length segments, which behave as points.
     """
     carry = carry or []
-    def vertex(p: Column) -> Column:
-        x, y = project(p["lon"], p["lat"])
-        return F.struct(x.alias("x"), y.alias("y"))
-
-    projected = F.transform(F.col(route), vertex)
-    segs = F.transform(
-        F.sequence(F.lit(0), F.size("_pts") - 2),
-        lambda i: F.struct(
-            F.get(F.col("_pts"), i)["x"].alias("ax"),
-            F.get(F.col("_pts"), i)["y"].alias("ay"),
-            F.get(F.col("_pts"), i + 1)["x"].alias("bx"),
-            F.get(F.col("_pts"), i + 1)["y"].alias("by"),
-        ),
-    )
-    return (
-        routes.where(F.size(route) >= 2)
-        .select(*keys, *carry, projected.alias("_pts"))
-        .select(*keys, *carry, F.explode(segs).alias("_seg"))
-        .select(*keys, *carry, "_seg.ax", "_seg.ay", "_seg.bx", "_seg.by")
+    n = F.size(route)
+    pairs = F.zip_with(
+        F.slice(route, 1, n - 1), F.slice(route, 2, n - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b"))
     )
+    exploded = routes.where(n >= 2).select(
+        *keys, *carry, F.explode(pairs).alias("_p")
+    ).select(*keys, *carry, F.col("_p.a.lon").alias("_alon"), F.col("_p.a.lat").alias("_alat"),
+             F.col("_p.b.lon").alias("_blon"), F.col("_p.b.lat").alias("_blat"))
+    projected = with_xy(with_xy(exploded, "_alon", "_alat", "ax", "ay"), "_blon", "_blat", "bx", "by")
+    return projected.select(*keys, *carry, "ax", "ay", "bx", "by")
 
 
 def lines_points_within(
@@ -114,17 +132,16 @@ def lines_points_within(
     if isinstance(radius, str) and radius not in line_carry:
         line_carry.append(radius)
     segs = route_segments(lines, line_keys, carry=line_carry)
-    seg_cells = segs.withColumn(
-        "_cell", F.explode(segment_cells(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"), radius_col, cell_m))
-    )
-    px, py = project(F.col("longitude"), F.col("latitude"))
+    seg_cells = explode_segment_cells(segs, radius_col, cell_m)
+    located = points.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
     pts = (
-        points.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
-        .select(*point_keys, *point_carry, px.alias("px"), py.alias("py"))
+        with_xy(located.select(*point_keys, *point_carry, "longitude", "latitude"), x="px", y="py")
+        .drop("longitude", "latitude")
         .withColumn("_cell", point_cell(F.col("px"), F.col("py"), cell_m))
     )
-    joined = seg_cells.join(pts, "_cell").withColumn(
-        "distance", point_segment_distance(F.col("px"), F.col("py"), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
+    joined = with_computed_once(
+        seg_cells.join(pts.hint("shuffle_hash"), "_cell"),
+        distance=point_segment_distance(F.col("px"), F.col("py"), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")),
     )
     keep = F.col("distance") <= radius_col
     if condition is not None:
@@ -156,31 +173,26 @@ def points_points_within(
     cell_m = float(cell_m or radius)
     probe_carry = probe_carry or []
     point_carry = point_carry or []
-    qx, qy = project(F.col(probe_lonlat[0]), F.col(probe_lonlat[1]))
-    probe_cells = (
-        probes.where(F.col(probe_lonlat[0]).isNotNull() & F.col(probe_lonlat[1]).isNotNull())
-        .select(*probe_keys, *probe_carry, qx.alias("qx"), qy.alias("qy"))
-        .withColumn(
-            "_cell",
-            F.explode(
-                box_cells(
-                    F.col("qx") - radius, F.col("qy") - radius, F.col("qx") + radius, F.col("qy") + radius, cell_m
-                )
-            ),
-        )
-    )
-    px, py = project(F.col(point_lonlat[0]), F.col(point_lonlat[1]))
-    pts = (
-        points.where(F.col(point_lonlat[0]).isNotNull() & F.col(point_lonlat[1]).isNotNull())
-        .select(*point_keys, *point_carry, px.alias("px"), py.alias("py"))
-        .withColumn("_cell", point_cell(F.col("px"), F.col("py"), cell_m))
+    probe_pts = with_xy(
+        probes.where(F.col(probe_lonlat[0]).isNotNull() & F.col(probe_lonlat[1]).isNotNull()).select(
+            *probe_keys, *probe_carry, F.col(probe_lonlat[0]).alias("_qlon"), F.col(probe_lonlat[1]).alias("_qlat")
+        ),
+        "_qlon", "_qlat", "qx", "qy",
+    ).drop("_qlon", "_qlat")
+    probe_cells = explode_box_cells(
+        probe_pts, F.col("qx") - radius, F.col("qy") - radius, F.col("qx") + radius, F.col("qy") + radius, cell_m
     )
-    return (
-        probe_cells.join(pts, "_cell")
-        .withColumn("distance", F.hypot(F.col("px") - F.col("qx"), F.col("py") - F.col("qy")))
-        .where(F.col("distance") <= radius)
-        .drop("_cell", "px", "py", "qx", "qy")
+    pts = with_xy(
+        points.where(F.col(point_lonlat[0]).isNotNull() & F.col(point_lonlat[1]).isNotNull()).select(
+            *point_keys, *point_carry, F.col(point_lonlat[0]).alias("_plon"), F.col(point_lonlat[1]).alias("_plat")
+        ),
+        "_plon", "_plat", "px", "py",
+    ).drop("_plon", "_plat").withColumn("_cell", point_cell(F.col("px"), F.col("py"), cell_m))
+    joined = with_computed_once(
+        probe_cells.join(pts.hint("shuffle_hash"), "_cell"),
+        distance=F.hypot(F.col("px") - F.col("qx"), F.col("py") - F.col("qy")),
     )
+    return joined.where(F.col("distance") <= radius).drop("_cell", "px", "py", "qx", "qy")
 
 
 def anti_within(
@@ -197,20 +209,19 @@ def anti_within(
     condition, so no pairs are materialised.
     """
     cell_m = float(cell_m or radius)
-    cx, cy = project(F.col(centres_lonlat[0]), F.col(centres_lonlat[1]))
-    centre_cells = (
-        centres.where(F.col(centres_lonlat[0]).isNotNull() & F.col(centres_lonlat[1]).isNotNull())
-        .select(cx.alias("_cx"), cy.alias("_cy"))
-        .withColumn(
-            "_cell",
-            F.explode(
-                box_cells(F.col("_cx") - radius, F.col("_cy") - radius, F.col("_cx") + radius, F.col("_cy") + radius, cell_m)
-            ),
-        )
+    centre_pts = with_xy(
+        centres.where(F.col(centres_lonlat[0]).isNotNull() & F.col(centres_lonlat[1]).isNotNull()).select(
+            F.col(centres_lonlat[0]).alias("_slon"), F.col(centres_lonlat[1]).alias("_slat")
+        ),
+        "_slon", "_slat", "_sx", "_sy",
+    ).drop("_slon", "_slat")
+    centre_cells = explode_box_cells(
+        centre_pts, F.col("_sx") - radius, F.col("_sy") - radius, F.col("_sx") + radius, F.col("_sy") + radius, cell_m
+    )
+    probe = with_xy(rows, rows_lonlat[0], rows_lonlat[1], "_rx", "_ry").withColumn(
+        "_rcell", point_cell(F.col("_rx"), F.col("_ry"), cell_m)
     )
-    rx, ry = project(F.col(rows_lonlat[0]), F.col(rows_lonlat[1]))
-    probe = rows.withColumns({"_rx": rx, "_ry": ry}).withColumn("_rcell", point_cell(F.col("_rx"), F.col("_ry"), cell_m))
     cond = (probe["_rcell"] == centre_cells["_cell"]) & (
-        F.hypot(probe["_rx"] - centre_cells["_cx"], probe["_ry"] - centre_cells["_cy"]) <= radius
+        F.hypot(probe["_rx"] - centre_cells["_sx"], probe["_ry"] - centre_cells["_sy"]) <= radius
     )
     return probe.join(centre_cells, cond, "left_anti").drop("_rx", "_ry", "_rcell")

@@ -19,7 +19,7 @@ from ..operators import alerts as A
 from ..operators import reports as RP
 from ..operators.hazards import ts
 from ..operators.merges import purge_alert_history
-from ..sources.routes import wkt_route
+from ..sources.routes import with_wkt_route
 from ..sources.sinks import commit_version, committed_versions, read_report, write_report
 from ..sources.tables import ALERT_LOG_COLUMNS
 from .common import DEFAULT_AS_OF, live_hazards, run_key, table
@@ -271,7 +271,7 @@ def subscriber_exposure(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
             F.coalesce(F.col("alert_enabled"), F.lit(False)) & F.col("push_token").isNotNull() & (F.col("push_token") != "")
         ).alias("alertable_routes"),
     )
-    routes = subs.select("id", "user_id", wkt_route(F.col("route_wkt")).alias("route")).where(F.col("route").isNotNull())
+    routes = with_wkt_route(subs.select("id", "user_id", "route_wkt")).where(F.col("route").isNotNull()).drop("route_wkt")
     matches = route_hazards(routes, live_hazards(spark, data_dir, as_of), key="id", buffer=A.ALERT_BUFFER_M, min_severity=1, carry=["user_id"])
     scores = score_routes(routes, matches, key="id", buffer=A.ALERT_BUFFER_M).join(routes.select("id", "user_id"), "id")
     best = scores.groupBy("user_id").agg(F.max("risk_score").alias("max_risk_score"))

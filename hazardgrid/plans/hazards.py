@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import bands
 from ..functions.calendar import is_peak, next_peak as next_peak_expr, peak_period as peak_period_expr
-from ..functions.geo import project
+from ..functions.geo import with_xy
 from ..functions.parse import local_wall_time
 from ..operators import hazards as H
 from ..operators import merges as M
@@ -70,8 +70,7 @@ def active_hazards(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_O
 
 def project_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored hazard point with its metric state-plane coordinates."""
-    x, y = project(F.col("longitude"), F.col("latitude"))
-    return table(spark, data_dir, "hazard_snapshot").select("id", "longitude", "latitude", x.alias("x"), y.alias("y"))
+    return with_xy(table(spark, data_dir, "hazard_snapshot").select("id", "longitude", "latitude"))
 
 
 def peak_periods(spark: SparkSession, data_dir: str) -> DataFrame:

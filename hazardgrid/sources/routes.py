@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parse import as_lonlat_structs, coordinate_points_valid, wkt_points
+from ..functions.parse import as_lonlat_structs, coordinate_points_valid, with_computed_once, wkt_points
 
 DEFAULT_BUFFER_M = 25.0
 DEFAULT_MIN_SEVERITY = 1
@@ -23,9 +23,11 @@ def load_routes(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     carry ``route``, ``buffer_meters`` (default 25) and ``min_severity``
     (default 1). The WKT is parsed once into a column that the checks reuse.
     """
-    deduped = requests.dropDuplicates(["request_id"]).select(
-        "request_id", "coordinates", "route_wkt", "buffer_meters", "min_severity",
-        wkt_points(F.col("route_wkt")).alias("_wkt_pts"),
+    deduped = with_computed_once(
+        requests.dropDuplicates(["request_id"]).select(
+            "request_id", "coordinates", "route_wkt", "buffer_meters", "min_severity"
+        ),
+        _wkt_pts=wkt_points(F.col("route_wkt")),
     )
     coords, wkt_pts = F.col("coordinates"), F.col("_wkt_pts")
     use_coords = coords.isNotNull()
@@ -56,6 +58,12 @@ def wkt_route(wkt) -> object:
     return F.when(F.size(pts) >= 2, as_lonlat_structs(pts))
 
 
+def with_wkt_route(df: DataFrame, wkt: str = "route_wkt", out: str = "route") -> DataFrame:
+    """Add the parsed route of a WKT column, parsed once per row."""
+    parsed = with_computed_once(df, _wkt_pts=wkt_points(F.col(wkt)))
+    return parsed.withColumn(out, F.when(F.size("_wkt_pts") >= 2, as_lonlat_structs(F.col("_wkt_pts")))).drop("_wkt_pts")
+
+
 def route_alternatives(responses: DataFrame, max_alternatives: int = MAX_ALTERNATIVES) -> DataFrame:
     """Candidate routes of router answers with code 'Ok': the first few, in router order.
 
