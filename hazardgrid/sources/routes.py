@@ -73,9 +73,7 @@ def route_alternatives(responses: DataFrame, max_alternatives: int = MAX_ALTERNA
     ok = responses.dropDuplicates(["trip_id"]).where(F.col("code") == "Ok")
     exploded = ok.select("trip_id", F.posexplode(F.slice(F.col("routes"), 1, max_alternatives)).alias("alt_index", "r"))
     coords = F.col("r.geometry.coordinates")
-    return exploded.where(
-        F.col("r").isNotNull() & coords.isNotNull() & (F.size(coords) >= 2) & coordinate_points_valid(coords)
-    ).select(
+    return exploded.where(F.col("r").isNotNull() & coords.isNotNull() & (F.size(coords) >= 2)).select(
         "trip_id",
         F.col("alt_index").cast("int").alias("alt_index"),
         as_lonlat_structs(coords).alias("route"),
