@@ -23,7 +23,8 @@ from ..sources.routes import with_wkt_route
 from ..sources.sinks import commit_version, committed_versions, read_report, write_report
 from ..sources.tables import ALERT_LOG_COLUMNS
 from .common import DEFAULT_AS_OF, live_hazards, run_key, table
-from .sql_text import AS_OF_SQL
+from ..functions.parse import NUMBER_PATTERN, WKT_LINESTRING_PATTERN
+from .sql_text import AS_OF_SQL, xy
 
 HISTORY_COLUMNS = ["run_id", *ALERT_LOG_COLUMNS]
 
@@ -320,3 +321,46 @@ SELECT d.day, d.error_message, count(*) AS failures, t.day_total, count(*) / t.d
 FROM dated d JOIN totals t USING (day) WHERE d.delivery_status = 'failed'
 GROUP BY d.day, d.error_message, t.day_total
 """
+
+_SX, _SY = xy("p[1]", "p[2]")
+_HX, _HY = xy("longitude", "latitude")
+_NUMBER = NUMBER_PATTERN[1:-1]
+_WKT = WKT_LINESTRING_PATTERN[1:-1]
+
+SUBSCRIPTION_HAZARDS_SQL = f"""
+WITH s AS (
+  SELECT id AS subscription_id, user_id, coalesce(severity_threshold, 3) AS threshold,
+    CASE WHEN regexp_full_match(route_wkt, '{_WKT}') THEN
+      list_transform(string_split(regexp_extract(route_wkt, '{_WKT}', 1), ','),
+        lambda t: list_transform(regexp_split_to_array(regexp_replace(t, '^\\s+|\\s+$', '', 'g'), '\\s+'),
+          lambda v: CASE WHEN regexp_full_match(v, '{_NUMBER}') THEN CAST(v AS DOUBLE) END))
+    END AS pts
+  FROM ({ALERTABLE_SUBSCRIPTIONS_SQL})),
+ok AS (SELECT * FROM s WHERE len(pts) >= 2 AND list_bool_and(list_transform(pts, lambda p: len(p) = 2 AND p[1] IS NOT NULL AND p[2] IS NOT NULL))),
+r AS (SELECT subscription_id, user_id, threshold, list_transform(pts, lambda p: {{'x': {_SX}, 'y': {_SY}}}) AS v FROM ok),
+seg AS (SELECT subscription_id, user_id, threshold, v[i].x AS x1, v[i].y AS y1, v[i + 1].x AS x2, v[i + 1].y AS y2
+        FROM (SELECT *, unnest(range(1, len(v))) AS i FROM r)),
+h AS (SELECT source_id, type, severity, description, {_HX} AS hx, {_HY} AS hy
+      FROM hazard_snapshot WHERE expires_at > {AS_OF_SQL} AND source_id IS NOT NULL),
+pairs AS (
+  SELECT seg.subscription_id, seg.user_id, h.*, x1, y1, x2, y2,
+         CASE WHEN (x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1) = 0 THEN 0.0
+              ELSE greatest(0.0, least(1.0, ((hx - x1) * (x2 - x1) + (hy - y1) * (y2 - y1))
+                                            / ((x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1)))) END AS t
+  FROM seg, h WHERE h.severity >= seg.threshold),
+dist AS (SELECT *, sqrt((hx - (x1 + t * (x2 - x1))) ** 2 + (hy - (y1 + t * (y2 - y1))) ** 2) AS d FROM pairs)
+SELECT subscription_id, user_id, source_id, type, severity, description, round(min(d), 1) AS distance_m
+FROM dist WHERE d <= 25 GROUP BY subscription_id, user_id, source_id, type, severity, description
+"""
+
+COOLDOWN_FILTER_SQL = f"""
+SELECT m.* FROM ({SUBSCRIPTION_HAZARDS_SQL}) m
+WHERE NOT EXISTS (SELECT 1 FROM ({RECENT_ALERT_KEYS_SQL}) k WHERE k.user_id = m.user_id AND k.hazard_source_id = m.source_id)
+"""
+
+WAS_RECENTLY_ALERTED_SQL = f"""
+SELECT DISTINCT m.user_id, m.source_id,
+       EXISTS (SELECT 1 FROM ({RECENT_ALERT_KEYS_SQL}) k WHERE k.user_id = m.user_id AND k.hazard_source_id = m.source_id)
+         AS recently_alerted
+FROM ({SUBSCRIPTION_HAZARDS_SQL}) m
+"""

@@ -462,3 +462,51 @@ p AS (
   FROM l)
 SELECT instant, local_time, period, period IN ('morning_dropoff', 'afternoon_pickup') AS is_peak FROM p
 """
+
+TRAFFIC_SCAN_SQL = f"""
+SELECT segmentid AS segment_id, {iso_local('"time"')} AS reading_time, coalesce(street, 'Unknown Street') AS street,
+       _direction AS direction, _fromst AS from_street, _tost AS to_street, {num('current_speed')} AS current_speed,
+       {num('start_lon')} AS start_lon, {num('start_lat')} AS start_lat, {num('end_lon')} AS end_lon,
+       {num('end_lat')} AS end_lat, landed_at
+FROM traffic_feed
+WHERE {num('start_lon')} IS NOT NULL AND {num('start_lat')} IS NOT NULL
+"""
+
+AQI_SCAN_SQL = f"""
+SELECT coalesce(reporting_area, 'Lakeport') AS reporting_area, coalesce(parameter_name, 'Unknown') AS parameter,
+       coalesce(aqi, 0) AS aqi, latitude, longitude,
+       timezone({CITY_ZONE_SQL}, CAST(TRY_CAST(date_observed AS DATE) AS TIMESTAMP) + to_hours(hour_observed)) AS observed_at,
+       category_name, landed_at
+FROM aqi_feed
+"""
+
+SCHOOLS_SCAN_SQL = f"""
+WITH typed AS (
+  SELECT school_id,
+         coalesce(regexp_replace(long_name, '^\\s+|\\s+$', '', 'g'), 'Unknown School') AS school_name,
+         coalesce(primary_category, 'Public') AS school_type,
+         concat_ws(', ', nullif(address, ''), nullif(city, ''), nullif(state, ''), nullif(zip, '')) AS address,
+         {num('longitude')} AS t_lon, {num('latitude')} AS t_lat,
+         CASE WHEN isfinite(the_geom.coordinates[1]) THEN the_geom.coordinates[1] END AS g_lon,
+         CASE WHEN isfinite(the_geom.coordinates[2]) THEN the_geom.coordinates[2] END AS g_lat
+  FROM school_feed WHERE school_id IS NOT NULL),
+located AS (
+  SELECT school_id, school_name, school_type, address,
+         CASE WHEN t_lon IS NOT NULL AND t_lat IS NOT NULL THEN t_lon WHEN g_lon IS NOT NULL AND g_lat IS NOT NULL THEN g_lon END AS longitude,
+         CASE WHEN t_lon IS NOT NULL AND t_lat IS NOT NULL THEN t_lat WHEN g_lon IS NOT NULL AND g_lat IS NOT NULL THEN g_lat END AS latitude
+  FROM typed)
+SELECT school_id, school_name, school_type, address, longitude, latitude FROM located WHERE longitude IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY school_id ORDER BY school_name DESC, address DESC, longitude DESC, latitude DESC, school_type DESC) = 1
+"""
+
+PERMIT_COMPLAINT_PAIRS_SQL = f"""
+WITH p AS (SELECT *, {_PX} AS px, {_PY} AS py FROM ({DEMOLITION_PERMITS_SQL})),
+c AS (SELECT service_request_id, complaint_type, longitude AS c_longitude, latitude AS c_latitude
+      FROM ({COMPLAINTS_SCAN_SQL})
+      WHERE complaint_type IN ('SVR', 'NOI') AND created_date > {AS_OF_SQL} - INTERVAL 48 HOUR),
+cp AS (SELECT *, {_CX} AS cx, {_CY} AS cy FROM c)
+SELECT permit_number, address, service_request_id, complaint_type, d AS distance_m
+FROM (SELECT p.permit_number, p.address, cp.service_request_id, cp.complaint_type,
+             sqrt((p.px - cp.cx) * (p.px - cp.cx) + (p.py - cp.cy) * (p.py - cp.cy)) AS d FROM p, cp)
+WHERE d <= 200
+"""
