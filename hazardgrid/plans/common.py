@@ -14,6 +14,9 @@ DEFAULT_AS_OF = "2026-03-27T13:30:00Z"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of the data folder; the plans evaluate instants in UTC, so the session is set to it."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return read_table(spark, data_dir, name)
 
 
