@@ -51,6 +51,33 @@ def global_rank(df: DataFrame, order: list[Column]) -> DataFrame:
     )
 
 
+def rank_within(df: DataFrame, group: str, order: list[Column], out: str = "rank") -> DataFrame:
+    """A 1-based rank per ``group`` in ``order``, safe when one group holds most rows.
+
+    A window partitioned by the group would put a hot group into one task.
+    Instead the table is range-sorted by (group, order), which splits a hot
+    group across partitions, and checkpointed. For each (partition, group)
+    the row count and first row id are aggregated (a table of at most
+    groups + partitions rows); a window over that small table, per group in
+    partition order, gives each partition's offset; a row's rank is its
+    offset plus its position inside its partition.
+    """
+    shared_root(df.sparkSession)
+    sorted_df = df.orderBy(F.col(group), *order).withColumns(
+        {"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
+    ).checkpoint(eager=True)
+    pieces = sorted_df.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).select("_pid", group, "_off", "_first")
+    offsets = offsets.withColumnRenamed("_pid", "_opid").withColumnRenamed(group, "_ogroup")
+    on = (sorted_df["_pid"] == offsets["_opid"]) & sorted_df[group].eqNullSafe(offsets["_ogroup"])
+    return (
+        sorted_df.join(offsets, on)
+        .withColumn(out, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("int"))
+        .drop("_pid", "_mid", "_off", "_first", "_opid", "_ogroup")
+    )
+
+
 def hazard_summary(live: DataFrame) -> DataFrame:
     """Count, mean and maximum severity per type plus an 'ALL' row (present even when empty)."""
     stats = [
@@ -94,11 +121,13 @@ def hazard_details(live: DataFrame) -> DataFrame:
 
 
 def user_subscriptions(subs: DataFrame) -> DataFrame:
-    """Each user's routes newest first, with a 1-based position."""
-    w = Window.partitionBy("user_id").orderBy(F.col("created_at").desc_nulls_last(), F.col("id").asc())
-    return subs.select(
-        "id", "user_id", F.row_number().over(w).cast("int").alias("position"), "route_name", "route_wkt",
-        "alert_enabled", "severity_threshold", "created_at",
+    """Each user's routes newest first, with a 1-based position (skew-safe, see ``rank_within``)."""
+    ranked = rank_within(
+        subs.select("id", "user_id", "route_name", "route_wkt", "alert_enabled", "severity_threshold", "created_at"),
+        "user_id", [F.col("created_at").desc_nulls_last(), F.col("id").asc()], out="position",
+    )
+    return ranked.select(
+        "id", "user_id", "position", "route_name", "route_wkt", "alert_enabled", "severity_threshold", "created_at"
     )
 
 

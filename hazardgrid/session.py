@@ -44,5 +44,7 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="hazardgrid-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        # DataFrame.checkpoint() needs the context's folder; use the configured shared one.
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -27,7 +27,7 @@ SCORE_CASES = [
 ]
 
 
-def test_reference_score_cases(spark):
+def test_documented_score_cases(spark):
     routes = spark.createDataFrame([(c[0], c[2]) for c in SCORE_CASES], "request_id string, buffer_meters double")
     rows = [(c[0], d, s, c[2]) for c in SCORE_CASES for d, s in c[1]]
     matches = spark.createDataFrame(rows, "request_id string, distance_m double, severity int, buffer_meters double")

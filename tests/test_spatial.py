@@ -156,3 +156,18 @@ def test_adding_a_hazard_never_lowers_a_score(spark, sf001):
     after = {r["request_id"]: r["risk_score"] for r in score_routes(routes, route_hazards(routes, more)).collect()}
     assert all(after[k] >= v for k, v in base.items())
     assert after[first["request_id"]] >= base[first["request_id"]]
+
+
+def test_rank_within_a_hot_group_spread_over_partitions(spark):
+    from hazardgrid.operators.reports import rank_within
+
+    rows = [("hot", i) for i in range(3000)] + [("cold", i) for i in range(5)] + [(None, 1), (None, 2)]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(7)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r["g"], r["v"]): r["rank"] for r in rank_within(df, "g", [F.col("v").desc()]).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert got[("hot", 2999)] == 1 and got[("hot", 0)] == 3000
+    assert got[("cold", 4)] == 1 and got[(None, 2)] == 1 and got[(None, 1)] == 2
+    assert len(got) == len(rows)
