@@ -89,12 +89,6 @@ def as_lonlat_structs(points: Column) -> Column:
     return F.transform(points, lambda p: F.struct(F.get(p, 0).alias("lon"), F.get(p, 1).alias("lat")))
 
 
-def linestring_wkt(route: Column) -> Column:
-    """LINESTRING text of a (lon, lat) struct array, shortest round-trip numbers."""
-    pairs = F.transform(route, lambda p: F.concat_ws(" ", p["lon"].cast("string"), p["lat"].cast("string")))
-    return F.concat(F.lit("LINESTRING("), F.array_join(pairs, ", "), F.lit(")"))
-
-
 def with_computed_once(df, **named: Column):
     """Add expensive columns that later filters cannot re-evaluate.
 

@@ -26,8 +26,6 @@ TOP_HAZARDS = 5
 ICON = "/icons/icon-192.png"
 BADGE = "/icons/icon-72.png"
 
-ALERT_HAZARD = "struct<source_id:string,type:string,severity:int,description:string,distance_m:double>"
-
 OUTBOX_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("subscription_id", T.StringType()),
     T.StructField("user_id", T.StringType()), T.StructField("push_token", T.StringType()),

@@ -30,7 +30,6 @@ SCHOOL_TABLE = T.StructType([
     T.StructField("zone_radius_meters", T.IntegerType()), T.StructField("is_active", T.BooleanType()),
     T.StructField("created_at", T.TimestampType()), T.StructField("updated_at", T.TimestampType()),
 ])
-SCHOOL_COLUMNS = [f.name for f in SCHOOL_TABLE.fields]
 
 
 def stable_uuid(*parts: Column) -> Column:

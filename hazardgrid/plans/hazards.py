@@ -20,7 +20,7 @@ from ..operators import permits as P
 from ..operators import traffic as TR
 from ..sources import feeds
 from ..sources.tables import HAZARD_COLUMNS
-from .common import DEFAULT_AS_OF, commit_with_report, live_hazards, run_key, table
+from .common import DEFAULT_AS_OF, commit_with_report, run_key, table
 from .sql_text import AS_OF_SQL, CITY_ZONE_SQL, iso_date, iso_local, local_date, num, xy
 
 # The city the feeds cover; air-quality rows without a reporting area belong to it.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import merges as M
 from ..operators import reports as RP
@@ -75,8 +74,7 @@ def constraint_rejects(spark: SparkSession, data_dir: str, root: str | None = No
 
 def owned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved routes owned by the users appearing in the call log."""
-    users = _calls(spark, data_dir).select("user_id").distinct()
-    return _subs(spark, data_dir).join(users, "user_id", "left_semi").select(*SUBSCRIPTION_COLUMNS)
+    return owned_by(_subs(spark, data_dir), _calls(spark, data_dir)).select(*SUBSCRIPTION_COLUMNS)
 
 
 def user_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:

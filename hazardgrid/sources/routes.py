@@ -52,12 +52,6 @@ def load_routes(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejects
 
 
-def wkt_route(wkt) -> object:
-    """Route column from LINESTRING text; null when malformed or under 2 points."""
-    pts = wkt_points(wkt)
-    return F.when(F.size(pts) >= 2, as_lonlat_structs(pts))
-
-
 def with_wkt_route(df: DataFrame, wkt: str = "route_wkt", out: str = "route") -> DataFrame:
     """Add the parsed route of a WKT column, parsed once per row."""
     parsed = with_computed_once(df, _wkt_pts=wkt_points(F.col(wkt)))

@@ -114,3 +114,19 @@ def test_multi_cycle_replay_equals_tick_by_tick(spark, sf001):
     want = _simulate(matches, log, ticks, dt.timedelta(hours=4))
     assert got == want
     assert len(got) > 0
+
+
+def test_change_feed_can_be_followed(spark, sf001, root):
+    from hazardgrid.plans.streams import hazard_changes
+    from hazardgrid.streaming.changes import follow_changes
+
+    written = hazard_changes(spark, sf001, root=root).count()
+    seen = []
+    query = (
+        follow_changes(spark, root).writeStream.foreachBatch(lambda b, i: seen.append(b.count()))
+        .option("checkpointLocation", f"{root}/follow").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    assert sum(seen) == written > 0
+    kinds = {r["change"] for r in hazard_changes(spark, sf001, root=root).collect()}
+    assert kinds <= {"INSERT", "UPDATE", "DELETE"} and "DELETE" in kinds

@@ -195,3 +195,15 @@ def test_school_merge_keeps_radius_and_flag(spark):
     assert (k2["zone_radius_meters"], k2["is_active"], k2["created_at"]) == (150, True, NOW)
     again = M.upsert_schools(M.upsert_schools(current, batch, AS_OF), batch, "2026-03-28T00:00:00Z")
     assert again.where(F.col("school_name") == "New").count() == 1
+
+
+def test_validated_permit_exports_read_back_exactly(spark, sf001, root):
+    from hazardgrid.plans import hazards as HP
+
+    want = HP.validated_permits(spark, sf001)
+    for suffix in (".json", ".csv"):
+        got = HP.permit_validation_export(spark, sf001, output_path=f"{root}/export{suffix}")
+        assert got.drop("geometry_wkt").exceptAll(want.select(*got.drop("geometry_wkt").columns)).count() == 0
+        assert got.count() == want.count()
+        row = got.first()
+        assert row["geometry_wkt"] == f"POINT({row['longitude']!r} {row['latitude']!r})"
