@@ -60,20 +60,55 @@ def explode_box_cells(df: DataFrame, x0: Column, y0: Column, x1: Column, y1: Col
     )
 
 
-def explode_segment_cells(segs: DataFrame, radius: Column, cell_m: float, piece_m: float | None = None) -> DataFrame:
+def clip_to_box(segs: DataFrame, x0: Column, y0: Column, x1: Column, y1: Column) -> DataFrame:
+    """Keep the part [_t0, _t1] of each segment inside a box (Liang-Barsky); drop segments outside it."""
+    dx, dy = F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")
+
+    def entry_exit(a: Column, d: Column, lo: Column, hi: Column) -> tuple[Column, Column]:
+        r_lo, r_hi = (lo - a) / d, (hi - a) / d
+        inside = (a >= lo) & (a <= hi)
+        enter = F.when(d == 0, F.when(inside, F.lit(0.0))).otherwise(F.least(r_lo, r_hi))
+        leave = F.when(d == 0, F.when(inside, F.lit(1.0))).otherwise(F.greatest(r_lo, r_hi))
+        return enter, leave
+
+    ex, lx = entry_exit(F.col("ax"), dx, x0, x1)
+    ey, ly = entry_exit(F.col("ay"), dy, y0, y1)
+    clipped = segs.withColumns({
+        "_t0": F.greatest(F.lit(0.0), ex, ey), "_t1": F.least(F.lit(1.0), lx, ly),
+        "_ok": ex.isNotNull() & ey.isNotNull(),
+    })
+    return clipped.where(F.col("_ok") & (F.col("_t0") <= F.col("_t1"))).drop("_ok")
+
+
+def explode_segment_cells(
+    segs: DataFrame, radius: Column, cell_m: float, piece_m: float | None = None, extent: tuple | None = None
+) -> DataFrame:
     """One row per (segment, cell) for the cells within ``radius`` of the segment.
 
-    A segment is cut into pieces no longer than ``piece_m`` (default twice the
-    cell) and each piece lists the cells of its box grown by the radius, so a
-    long diagonal covers a band of cells. Neighbouring pieces may list a cell
-    twice; the per-pair minimum downstream absorbs that.
+    With ``extent`` (min x, min y, max x, max y of the points to be matched)
+    each segment is first clipped to that box grown by the radius: a point
+    within the radius of a segment is within the radius of its clipped part,
+    so this is exact, and a segment running far outside the data costs
+    nothing. The kept part is cut into pieces no longer than ``piece_m``
+    (default twice the cell) and each piece lists the cells of its box grown
+    by the radius, so a long diagonal covers a band of cells. Neighbouring
+    pieces may list a cell twice; the per-pair minimum downstream absorbs that.
     """
     piece_m = float(piece_m or 2 * cell_m)
     dx, dy = F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")
-    pieces = segs.withColumn("_n", F.greatest(F.lit(1), F.ceil(F.hypot(dx, dy) / piece_m)).cast("int"))
+    if extent is None:
+        parts = segs.withColumns({"_t0": F.lit(0.0), "_t1": F.lit(1.0)})
+    else:
+        names = ["_ex_x0", "_ex_y0", "_ex_x1", "_ex_y1"]
+        # The extent (scalar subqueries) is attached once per row so the clip refers to it, not repeats it.
+        framed = with_computed_once(segs, **dict(zip(names, extent)))
+        x0, y0, x1, y1 = (F.col(n) for n in names)
+        parts = clip_to_box(framed, x0 - radius, y0 - radius, x1 + radius, y1 + radius).drop(*names)
+    span = F.col("_t1") - F.col("_t0")
+    pieces = parts.withColumn("_n", F.greatest(F.lit(1), F.ceil(F.hypot(dx, dy) * span / piece_m)).cast("int"))
     pieces = pieces.withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
-    f0 = F.col("_k") / F.col("_n")
-    f1 = (F.col("_k") + 1) / F.col("_n")
+    f0 = F.col("_t0") + span * F.col("_k") / F.col("_n")
+    f1 = F.col("_t0") + span * (F.col("_k") + 1) / F.col("_n")
     pieces = pieces.withColumns({
         "_px0": F.col("ax") + dx * f0, "_py0": F.col("ay") + dy * f0,
         "_px1": F.col("ax") + dx * f1, "_py1": F.col("ay") + dy * f1,
@@ -84,7 +119,7 @@ def explode_segment_cells(segs: DataFrame, radius: Column, cell_m: float, piece_
         F.greatest("_px0", "_px1") + radius, F.greatest("_py0", "_py1") + radius,
         cell_m,
     )
-    return cells.drop("_n", "_k", "_px0", "_py0", "_px1", "_py1")
+    return cells.drop("_t0", "_t1", "_n", "_k", "_px0", "_py0", "_px1", "_py1")
 
 
 def route_segments(routes: DataFrame, keys: list[str], route: str = "route", carry: list[str] | None = None) -> DataFrame:
@@ -131,14 +166,16 @@ def lines_points_within(
     radius_col = F.col(radius) if isinstance(radius, str) else F.lit(float(radius))
     if isinstance(radius, str) and radius not in line_carry:
         line_carry.append(radius)
-    segs = route_segments(lines, line_keys, carry=line_carry)
-    seg_cells = explode_segment_cells(segs, radius_col, cell_m)
     located = points.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
     pts = (
         with_xy(located.select(*point_keys, *point_carry, "longitude", "latitude"), x="px", y="py")
         .drop("longitude", "latitude")
         .withColumn("_cell", point_cell(F.col("px"), F.col("py"), cell_m))
     )
+    bounds = pts.select(F.min("px"), F.min("py"), F.max("px"), F.max("py"))
+    extent = tuple(bounds.select(c).scalar() for c in bounds.columns)
+    segs = route_segments(lines, line_keys, carry=line_carry)
+    seg_cells = explode_segment_cells(segs, radius_col, cell_m, extent=extent)
     joined = with_computed_once(
         seg_cells.join(pts.hint("shuffle_hash"), "_cell"),
         distance=point_segment_distance(F.col("px"), F.col("py"), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")),

@@ -171,3 +171,23 @@ def test_rank_within_a_hot_group_spread_over_partitions(spark):
     assert got[("hot", 2999)] == 1 and got[("hot", 0)] == 3000
     assert got[("cold", 4)] == 1 and got[(None, 2)] == 1 and got[(None, 1)] == 2
     assert len(got) == len(rows)
+
+
+def test_far_running_segment_is_clipped_not_exploded(spark):
+    # One vertex far outside the city: without clipping this segment would list millions of cells.
+    line = spark.createDataFrame(
+        [(1, [(-87.6300, 41.8800), (-60.0, 41.8800)]), (2, [(-10.0, 10.0), (-10.1, 10.1)])],
+        "lid int, route array<struct<lon:double,lat:double>>",
+    )
+    pts = spark.createDataFrame(
+        [(1, -87.6290, 41.8801), (2, -87.6250, 41.8850), (3, -87.5000, 41.8801)], "pid int, longitude double, latitude double"
+    )
+    got = {(r["lid"], r["pid"]) for r in lines_points_within(line, pts, ["lid"], ["pid"], 25.0, cell_m=50.0).collect()}
+    want = set()
+    for lid, verts in [(1, [(-87.6300, 41.8800), (-60.0, 41.8800)]), (2, [(-10.0, 10.0), (-10.1, 10.1)])]:
+        (ax, ay), (bx, by) = (project_point(*v) for v in verts)
+        for pid, lon, lat in [(1, -87.6290, 41.8801), (2, -87.6250, 41.8850), (3, -87.5000, 41.8801)]:
+            px, py = project_point(lon, lat)
+            if float(_seg_dist(np.array(px), np.array(py), ax, ay, bx, by)) <= 25.0:
+                want.add((lid, pid))
+    assert got == want and (1, 1) in got
