@@ -308,10 +308,14 @@ def apply_api_calls(current: DataFrame, calls: DataFrame, history: DataFrame) ->
     }
 
 
+def alert_age_condition(as_of: str, days: int = 30) -> Column:
+    """True for history rows older than the retention period (``sent_at < as_of - days``); never null."""
+    return F.coalesce(F.col("sent_at") < ts(as_of) - F.make_dt_interval(F.lit(days)), F.lit(False))
+
+
 def purge_alert_history(history: DataFrame, as_of: str, days: int = 30) -> DataFrame:
     """Rows that survive retention: ``sent_at >= as_of - days`` or null."""
-    cutoff = ts(as_of) - F.make_dt_interval(F.lit(days))
-    return history.where(~F.coalesce(F.col("sent_at") < cutoff, F.lit(False)))
+    return history.where(~alert_age_condition(as_of, days))
 
 
 # ---------------------------------------------------------------- constraints

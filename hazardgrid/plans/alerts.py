@@ -18,7 +18,7 @@ from ..functions import bands
 from ..operators import alerts as A
 from ..operators import reports as RP
 from ..operators.hazards import ts
-from ..operators.merges import purge_alert_history
+from ..operators.merges import alert_age_condition
 from ..sources.routes import with_wkt_route
 from ..sources.sinks import commit_version, committed_versions, read_report, write_report
 from ..sources.tables import ALERT_LOG_COLUMNS
@@ -256,9 +256,16 @@ def delivery_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.delivery_failure_report(table(spark, data_dir, "alert_log"))
 
 
-def alert_history_purge(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
-    """Alert history left after removing rows older than the retention period."""
-    return purge_alert_history(table(spark, data_dir, "alert_log"), as_of, days)
+def alert_history_purge(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, days: int = 30, root: str | None = None) -> DataFrame:
+    """Alert history left after removing rows older than the retention period, written with the count removed."""
+    from .common import commit_with_report
+
+    marked = table(spark, data_dir, "alert_log").withColumn("_removed", alert_age_condition(as_of, days))
+    out, _ = commit_with_report(
+        spark, marked, "alert_history_purged", run_key(data_dir, days, as_of),
+        {"rows_removed": F.count_if(F.col("_removed"))}, root, drop=("_removed",), keep=~F.col("_removed"),
+    )
+    return out
 
 
 def subscriber_exposure(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -40,11 +40,14 @@ def commit_with_report(
     extra: dict | None = None,
     drop: tuple[str, ...] = (),
     keep=None,
+    observations: dict | None = None,
 ) -> tuple[DataFrame, dict]:
     """Write ``df`` as a new table version and store its run counts.
 
     The counts are collected by ``observe`` during the write itself, so they
-    cost no extra pass; ``keep`` filters rows after they are counted (a purge). A replayed run reuses the committed version and its
+    cost no extra pass; ``keep`` filters rows after they are counted (a purge).
+    ``observations`` are ``Observation`` objects attached to sub-plans of
+    ``df``; their counts are collected by the same write. A replayed run reuses the committed version and its
     stored counts.
     """
     import uuid
@@ -61,6 +64,8 @@ def commit_with_report(
     committed, wrote = commit_version(spark, observed, table_name, key, root)
     if wrote:
         report = {k: v for k, v in obs.get.items()}
+        for name, sub in (observations or {}).items():
+            report.update({f"{name}_{k}": v for k, v in sub.get.items()})
         report.update(extra or {})
         write_report(spark, table_name, key, report, root)
     else:

@@ -92,9 +92,15 @@ def next_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     return instants.select("instant", next_peak_expr(F.col("instant")).alias("next_peak"))
 
 
-def hazards_purge(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, mode: str = "expired") -> DataFrame:
-    """Stored hazards left after a purge."""
-    return H.purge_hazards(table(spark, data_dir, "hazard_snapshot"), as_of, mode)
+def hazards_purge(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, mode: str = "expired", root: str | None = None) -> DataFrame:
+    """Stored hazards left after a purge, written as a version with the number of rows removed."""
+    marked = table(spark, data_dir, "hazard_snapshot").withColumn("_removed", H.purge_condition(as_of, mode))
+    out, _ = commit_with_report(
+        spark, marked, "hazards_purged", run_key(data_dir, mode, as_of),
+        {"rows_removed": F.count_if(F.col("_removed")), "rows_kept": F.count_if(~F.col("_removed"))},
+        root, drop=("_removed",), keep=~F.col("_removed"),
+    )
+    return out
 
 
 # ---------------------------------------------------------------- permits
@@ -150,9 +156,13 @@ def school_table(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF)
     return M.upsert_schools(M.empty_schools(spark), schools_scan(spark, data_dir), as_of)
 
 
-def schools_upsert(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The school table after merging the scanned registry into an empty table."""
-    return school_table(spark, data_dir, as_of)
+def schools_upsert(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """The school table after merging the scanned registry into an empty table, written with its count."""
+    out, _ = commit_with_report(
+        spark, school_table(spark, data_dir, as_of), "schools_merged", run_key(data_dir, as_of),
+        {"schools_written": F.count(F.lit(1))}, root,
+    )
+    return out
 
 
 def active_schools(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -254,12 +264,23 @@ def unified_hazards(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
     )
 
 
-def hazards_upsert(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The stored hazard table after merging the unified batch."""
+def merged_hazards(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The stored hazard table after merging the unified batch (a plan, nothing written)."""
     merged = M.upsert_hazards(table(spark, data_dir, "hazard_snapshot"), unified_hazards(spark, data_dir, as_of), as_of)
     return merged.select(*HAZARD_COLUMNS)
 
 
+def hazards_upsert(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Merge the unified batch into the stored hazard table; write the next version with rows inserted and updated."""
+    merged = M.upsert_hazards(table(spark, data_dir, "hazard_snapshot"), unified_hazards(spark, data_dir, as_of), as_of)
+    out, _ = commit_with_report(
+        spark, merged, "hazards_merged", run_key(data_dir, as_of),
+        {"rows_inserted": F.count_if(F.col("_change") == "inserted"), "rows_updated": F.count_if(F.col("_change") == "updated")},
+        root, drop=("_change",),
+    )
+    return out.select(*HAZARD_COLUMNS)
+
+
 def merge_metrics() -> dict:
     """Run counts of a merge-and-purge: inserted, updated, purged and written rows."""
     return {
@@ -270,12 +291,13 @@ def merge_metrics() -> dict:
     }
 
 
-def _ingest(spark, data_dir, batch, as_of, job, purge_mode, root, extra_metrics=None):
+def _ingest(spark, data_dir, batch, as_of, job, purge_mode, root, extra_metrics=None, observations=None):
     merged = M.upsert_hazards(table(spark, data_dir, "hazard_snapshot"), batch, as_of)
     removed = H.purge_condition(as_of, purge_mode) if purge_mode else F.lit(False)
     out, report = commit_with_report(
         spark, merged.withColumn("_removed", removed), "hazards", run_key(data_dir, job, as_of),
         {**merge_metrics(), **(extra_metrics or {})}, root, drop=("_change", "_removed"), keep=~F.col("_removed"),
+        observations=observations,
     )
     return out
 
