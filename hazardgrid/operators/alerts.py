@@ -181,6 +181,11 @@ def outbox(payloads: DataFrame, run_id: str, sender: Callable | None = None) ->
     )
     if sender is None:
         return rows
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     def send(batches):
         for pdf in batches:

@@ -188,8 +188,15 @@ def read_paged_feed(spark, schema, **options):
     """Read a paged dataset with a declared all-text schema.
 
     Filters are pushed to an HTTP service when the session enables Python
-    data source filter pushdown.
+    data source filter pushdown. The source's classes are shipped to the
+    Python workers by value, so the workers need not have this package
+    installed.
     """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(PagedFeedSource)
     enabled = spark.conf.get("spark.sql.python.filterPushdown.enabled", "false").lower() == "true"
     options = {"pushdown": "true" if enabled else "false", **options}

@@ -130,3 +130,18 @@ def test_change_feed_can_be_followed(spark, sf001, root):
     assert sum(seen) == written > 0
     kinds = {r["change"] for r in hazard_changes(spark, sf001, root=root).collect()}
     assert kinds <= {"INSERT", "UPDATE", "DELETE"} and "DELETE" in kinds
+
+
+def test_outbox_sender_runs_in_the_tasks(spark):
+    hazards, subs = _scene(spark)
+    alerts = A.route_alerts(A.subscription_matches(A.alertable(subs), hazards))
+
+    def sender(pdf):
+        # Made up for the test: every other message fails.
+        return ["sent" if i % 2 == 0 else "failed" for i in range(len(pdf))]
+
+    out = A.outbox(A.alert_payloads(alerts), "run-x", sender).collect()
+    assert {r["delivery_status"] for r in out} <= {"sent", "failed"} and len(out) == 2
+    rows = A.history_rows(alerts, spark.createDataFrame(out, A.OUTBOX_SCHEMA), "run-x", AS_OF).collect()
+    failed = [r for r in rows if r["delivery_status"] == "failed"]
+    assert all(r["error_message"] is not None for r in failed)
