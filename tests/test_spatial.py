@@ -191,3 +191,10 @@ def test_far_running_segment_is_clipped_not_exploded(spark):
             if float(_seg_dist(np.array(px), np.array(py), ax, ay, bx, by)) <= 25.0:
                 want.add((lid, pid))
     assert got == want and (1, 1) in got
+
+
+def test_hazards_near_route_match_brute_force(spark, sf001):
+    got = {(r["request_id"], r["id"]) for r in RP.hazards_near_route(spark, sf001).collect()}
+    routes = [dict(r.asDict(), buffer_meters=25.0, min_severity=0) for r in RP.valid_routes(spark, sf001).collect()]
+    hazards = live_hazards(spark, sf001, DEFAULT_AS_OF).collect()
+    assert got == set(_brute_route_hazards(routes, hazards))
