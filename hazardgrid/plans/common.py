@@ -24,9 +24,42 @@ def live_hazards(spark: SparkSession, data_dir: str, as_of: str, min_severity: i
     return active_hazards(table(spark, data_dir, "hazard_snapshot"), as_of, min_severity)
 
 
-def run_key(data_dir: str, *parts) -> str:
-    """A version key naming the inputs and parameters of a run."""
-    digest = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+# Bumped whenever a written table's contents change meaning, so versions of an older layout are not reused.
+FORMAT_VERSION = "2"
+
+
+def folder_fingerprint(data_dir: str) -> str:
+    """Names, sizes and modification times of the files under a folder (metadata only, no data read).
+
+    A run key built on it changes when any input file changes, so a committed
+    version is reused only for the same inputs.
+    """
+    spark = SparkSession.getActiveSession()
+    if spark is None or not data_dir:
+        return data_dir.rstrip("/")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return data_dir.rstrip("/")
+    files = fs.listFiles(path, True)
+    entries = []
+    while files.hasNext():
+        status = files.next()
+        entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return data_dir.rstrip("/") + "\n" + "\n".join(sorted(entries))
+
+
+def run_key(data_dir: str, *parts, paths: tuple[str, ...] = ()) -> str:
+    """A version key naming the inputs, the library format and the parameters of a run.
+
+    ``data_dir`` is named by its fingerprint, so changed inputs give a new
+    key; ``paths`` (such as a landing folder a stream keeps following) are
+    named by path only, so the key, and the stream's checkpoint, stay put as
+    files arrive.
+    """
+    text = "\n".join([FORMAT_VERSION, folder_fingerprint(data_dir), *[p.rstrip("/") for p in paths]])
+    digest = hashlib.sha256(text.encode()).hexdigest()[:16]
     return "-".join([digest, *[str(p) for p in parts]])
 
 

@@ -312,10 +312,27 @@ def permit_hazard_ingest(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
 
 
 def traffic_hazard_ingest(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
-    """Traffic job: merge TRAFFIC hazards of congested segments, purge expired traffic, write."""
-    batch = traffic_hazards(spark, data_dir, as_of)
-    return _ingest(spark, data_dir, batch, as_of, "traffic", "traffic", root,
-                   {"segments_written": F.count_if(F.col("_change") != "kept")})
+    """Traffic job: merge TRAFFIC hazards of congested segments, purge expired traffic, write.
+
+    Besides the merge counts, the report holds the congested readings
+    classified and those left outside school zones, observed inside the same
+    write (no extra pass over the feed).
+    """
+    import uuid
+
+    from pyspark.sql import Observation
+
+    classified_obs = Observation(f"classified_{uuid.uuid4().hex[:8]}")
+    outside_obs = Observation(f"outside_{uuid.uuid4().hex[:8]}")
+    classified = traffic_congestion(spark, data_dir).observe(classified_obs, F.count(F.lit(1)).alias("readings"))
+    outside = TR.outside_school_zones(classified, active_schools(spark, data_dir, as_of), as_of).observe(
+        outside_obs, F.count(F.lit(1)).alias("readings")
+    )
+    return _ingest(
+        spark, data_dir, H.traffic_hazards(outside, as_of), as_of, "traffic", "traffic", root,
+        {"segments_written": F.count_if(F.col("_change") != "kept")},
+        observations={"classified": classified_obs, "outside_school_zones": outside_obs},
+    )
 
 
 def aqi_hazard_ingest(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
