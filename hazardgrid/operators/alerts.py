@@ -157,13 +157,8 @@ def alert_payloads(alerts: DataFrame) -> DataFrame:
     )
 
 
-def outbox(payloads: DataFrame, run_id: str, sender: Callable | None = None) -> DataFrame:
-    """One outgoing message per alert, keyed by (run_id, subscription_id).
-
-    Without a sender every message is 'pending'. A sender is a function of a
-    pandas DataFrame (push_token, payload_json) returning a sequence of
-    'sent'/'failed'; it runs inside the tasks via ``mapInPandas``.
-    """
+def outbox(payloads: DataFrame, run_id: str) -> DataFrame:
+    """One pending message per alert, keyed by (run_id, subscription_id)."""
     payload = F.to_json(
         F.struct(
             "title", "body",
@@ -175,12 +170,19 @@ def outbox(payloads: DataFrame, run_id: str, sender: Callable | None = None) ->
         ),
         {"ignoreNullFields": "false"},
     )
-    rows = payloads.select(
+    return payloads.select(
         F.lit(run_id).alias("run_id"), "subscription_id", "user_id", "push_token", "title", "body", "tag",
         payload.alias("payload_json"), F.lit("pending").alias("delivery_status"),
     )
-    if sender is None:
-        return rows
+
+
+def delivered(messages: DataFrame, sender: Callable) -> DataFrame:
+    """Messages with the delivery status that ``sender`` reports.
+
+    A sender is a function of a pandas DataFrame (message_id, push_token,
+    payload_json) returning a sequence of 'sent'/'failed'; it runs inside the
+    tasks. A repeated task passes the same ``message_id``, by which the service can drop a second delivery.
+    """
     import sys
 
     from pyspark import cloudpickle
@@ -190,11 +192,11 @@ def outbox(payloads: DataFrame, run_id: str, sender: Callable | None = None) ->
     def send(batches):
         for pdf in batches:
             if len(pdf):
-                pdf = pdf.copy()
-                pdf["delivery_status"] = list(sender(pdf[["push_token", "payload_json"]]))
+                keyed = pdf.assign(message_id=pdf["run_id"] + ":" + pdf["subscription_id"])
+                pdf = pdf.assign(delivery_status=list(sender(keyed[["message_id", "push_token", "payload_json"]])))
             yield pdf
 
-    return rows.mapInPandas(send, OUTBOX_SCHEMA)
+    return messages.mapInPandas(send, OUTBOX_SCHEMA)
 
 
 def history_rows(alerts: DataFrame, sent: DataFrame, run_id: str, as_of: str) -> DataFrame:

@@ -147,7 +147,7 @@ def subscribe_calls(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
         "name": F.coalesce(F.col("route_name"), F.lit(DEFAULT_ROUTE_NAME)),
         "threshold": F.coalesce(F.col("severity_threshold"), F.lit(DEFAULT_THRESHOLD)),
     })
-    subs = with_computed_once(subs, _n_points=F.size(wkt_points(F.col("route_wkt"))))
+    subs = with_computed_once(subs, _n_points=F.coalesce(F.size(wkt_points(F.col("route_wkt"))), F.lit(0)))
     reason = (
         F.when(F.col("_n_points") < 2, F.lit("invalid_route"))
         .when((F.col("threshold") < 1) | (F.col("threshold") > 5), F.lit("threshold_out_of_range"))

@@ -81,11 +81,11 @@ def clip_to_box(segs: DataFrame, x0: Column, y0: Column, x1: Column, y1: Column)
 
 
 def explode_segment_cells(
-    segs: DataFrame, radius: Column, cell_m: float, piece_m: float | None = None, extent: tuple | None = None
+    segs: DataFrame, radius: Column, cell_m: float, piece_m: float | None = None, extent: Column | None = None
 ) -> DataFrame:
     """One row per (segment, cell) for the cells within ``radius`` of the segment.
 
-    With ``extent`` (min x, min y, max x, max y of the points to be matched)
+    With ``extent`` (a struct x0, y0, x1, y1 around the points to be matched)
     each segment is first clipped to that box grown by the radius: a point
     within the radius of a segment is within the radius of its clipped part,
     so this is exact, and a segment running far outside the data costs
@@ -99,11 +99,10 @@ def explode_segment_cells(
     if extent is None:
         parts = segs.withColumns({"_t0": F.lit(0.0), "_t1": F.lit(1.0)})
     else:
-        names = ["_ex_x0", "_ex_y0", "_ex_x1", "_ex_y1"]
-        # The extent (scalar subqueries) is attached once per row so the clip refers to it, not repeats it.
-        framed = with_computed_once(segs, **dict(zip(names, extent)))
-        x0, y0, x1, y1 = (F.col(n) for n in names)
-        parts = clip_to_box(framed, x0 - radius, y0 - radius, x1 + radius, y1 + radius).drop(*names)
+        # The extent (a scalar subquery) is attached once per row so the clip refers to it, not repeats it.
+        framed = with_computed_once(segs, _extent=extent)
+        x0, y0, x1, y1 = (F.col(f"_extent.{n}") for n in ("x0", "y0", "x1", "y1"))
+        parts = clip_to_box(framed, x0 - radius, y0 - radius, x1 + radius, y1 + radius).drop("_extent")
     span = F.col("_t1") - F.col("_t0")
     pieces = parts.withColumn("_n", F.greatest(F.lit(1), F.ceil(F.hypot(dx, dy) * span / piece_m)).cast("int"))
     pieces = pieces.withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
@@ -172,12 +171,11 @@ def lines_points_within(
         .drop("longitude", "latitude")
         .withColumn("_cell", point_cell(F.col("px"), F.col("py"), cell_m))
     )
-    bounds = pts.select(F.min("px"), F.min("py"), F.max("px"), F.max("py"))
-    extent = tuple(bounds.select(c).scalar() for c in bounds.columns)
+    extent = pts.select(F.struct(F.min("px").alias("x0"), F.min("py").alias("y0"), F.max("px").alias("x1"), F.max("py").alias("y1"))).scalar()
     segs = route_segments(lines, line_keys, carry=line_carry)
     seg_cells = explode_segment_cells(segs, radius_col, cell_m, extent=extent)
     joined = with_computed_once(
-        seg_cells.join(pts.hint("shuffle_hash"), "_cell"),
+        seg_cells.join(pts.hint("merge"), "_cell"),
         distance=point_segment_distance(F.col("px"), F.col("py"), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")),
     )
     keep = F.col("distance") <= radius_col
@@ -226,7 +224,7 @@ def points_points_within(
         "_plon", "_plat", "px", "py",
     ).drop("_plon", "_plat").withColumn("_cell", point_cell(F.col("px"), F.col("py"), cell_m))
     joined = with_computed_once(
-        probe_cells.join(pts.hint("shuffle_hash"), "_cell"),
+        probe_cells.join(pts.hint("merge"), "_cell"),
         distance=F.hypot(F.col("px") - F.col("qx"), F.col("py") - F.col("qy")),
     )
     return joined.where(F.col("distance") <= radius).drop("_cell", "px", "py", "qx", "qy")

@@ -52,10 +52,15 @@ def subscription_hazards(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     )
 
 
+def _cycle_key(data_dir: str, run_id: str, root: str | None) -> str:
+    """A named store serves one alert service, whatever folder its inputs lie in; the default store serves any folder."""
+    return run_id if root else run_key(data_dir, run_id)
+
+
 def stored_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The alert history: the stored log plus rows appended by earlier cycles of this folder."""
+    """The alert history: the stored log plus the rows that earlier cycles appended to the store."""
     log = table(spark, data_dir, "alert_log").select(F.lit(None).cast("string").alias("run_id"), *ALERT_LOG_COLUMNS)
-    runs = committed_versions(spark, "alert_history_runs", run_key(data_dir, ""), root)
+    runs = committed_versions(spark, "alert_history_runs", _cycle_key(data_dir, "", root), root)
     if runs:
         return log.unionByName(spark.read.parquet(*runs).select(*HISTORY_COLUMNS))
     return log
@@ -110,19 +115,22 @@ def run_alert_cycle(
     A dry run ignores the cooldown and writes nothing. Otherwise the route
     alerts are committed once under the run's key, the outbox and the history
     rows are derived from them and committed too, and a replay of the same
-    ``run_id`` reuses all three, adding nothing.
+    ``run_id`` reuses all three, adding nothing. Messages are committed as pending before
+    ``sender`` gets them, each with an id that a repeated task gives again.
     """
     run_id = run_id or default_run_id(as_of)
     subs = A.alertable(table(spark, data_dir, "route_subscriptions"))
     if dry_run:
         alerts = A.route_alerts(_matches(spark, data_dir, as_of))
-        out = A.outbox(A.alert_payloads(alerts), run_id, sender)
+        out = A.outbox(A.alert_payloads(alerts), run_id)
         return {"outbox": out, "alerts": alerts, "history": None, "summary": None}
-    key = run_key(data_dir, run_id)
+    key = _cycle_key(data_dir, run_id, root)
     history = stored_history(spark, data_dir, root)
     alerts = _route_alerts(spark, data_dir, as_of, history, exclude_run=run_id)
     alerts, _ = commit_version(spark, alerts, "route_alerts", key, root)
-    out, _ = commit_version(spark, A.outbox(A.alert_payloads(alerts), run_id, sender), "alert_outbox", key, root)
+    out, _ = commit_version(spark, A.outbox(A.alert_payloads(alerts), run_id), "alert_outbox", key, root)
+    if sender:
+        out, _ = commit_version(spark, A.delivered(out, sender), "alert_deliveries", key, root)
     candidates = A.history_rows(alerts, out, run_id, as_of)
     new_rows, wrote = commit_version(spark, A.new_history_rows(candidates, history), "alert_history_runs", key, root)
     summary = read_report(spark, "alert_runs", key, root)

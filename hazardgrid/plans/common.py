@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators.hazards import active_hazards
+from ..operators.hazards import active_hazards, ts
 from ..sources.tables import read_table
 
 # The instant every query is evaluated at unless told otherwise.
@@ -24,43 +26,19 @@ def live_hazards(spark: SparkSession, data_dir: str, as_of: str, min_severity: i
     return active_hazards(table(spark, data_dir, "hazard_snapshot"), as_of, min_severity)
 
 
-# Bumped whenever a written table's contents change meaning, so versions of an older layout are not reused.
-FORMAT_VERSION = "2"
+def unexpired_hazards(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
+    """Every stored hazard that has not expired, whatever its type and severity."""
+    return table(spark, data_dir, "hazard_snapshot").where(F.col("expires_at") > ts(as_of))
 
 
-def folder_fingerprint(data_dir: str) -> str:
-    """Names, sizes and modification times of the files under a folder (metadata only, no data read).
+def run_key(*parts) -> str:
+    """A version key of the folders (named by path) and the parameters of a run.
 
-    A run key built on it changes when any input file changes, so a committed
-    version is reused only for the same inputs.
+    Inputs may change under a run's folder; the run that a key names stays the same.
     """
-    spark = SparkSession.getActiveSession()
-    if spark is None or not data_dir:
-        return data_dir.rstrip("/")
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(data_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return data_dir.rstrip("/")
-    files = fs.listFiles(path, True)
-    entries = []
-    while files.hasNext():
-        status = files.next()
-        entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
-    return data_dir.rstrip("/") + "\n" + "\n".join(sorted(entries))
-
-
-def run_key(data_dir: str, *parts, paths: tuple[str, ...] = ()) -> str:
-    """A version key naming the inputs, the library format and the parameters of a run.
-
-    ``data_dir`` is named by its fingerprint, so changed inputs give a new
-    key; ``paths`` (such as a landing folder a stream keeps following) are
-    named by path only, so the key, and the stream's checkpoint, stay put as
-    files arrive.
-    """
-    text = "\n".join([FORMAT_VERSION, folder_fingerprint(data_dir), *[p.rstrip("/") for p in paths]])
-    digest = hashlib.sha256(text.encode()).hexdigest()[:16]
-    return "-".join([digest, *[str(p) for p in parts]])
+    folders = [str(p).rstrip("/") for p in parts if "/" in str(p)]
+    digest = hashlib.sha256("\n".join(folders).encode()).hexdigest()[:16]
+    return "-".join([digest, *[str(p) for p in parts if "/" not in str(p)]])
 
 
 def commit_with_report(
@@ -70,18 +48,16 @@ def commit_with_report(
     key: str,
     metrics: dict,
     root: str | None = None,
-    extra: dict | None = None,
+    extra: Callable[[], dict] | None = None,
     drop: tuple[str, ...] = (),
     keep=None,
-    observations: dict | None = None,
 ) -> tuple[DataFrame, dict]:
     """Write ``df`` as a new table version and store its run counts.
 
     The counts are collected by ``observe`` during the write itself, so they
     cost no extra pass; ``keep`` filters rows after they are counted (a purge).
-    ``observations`` are ``Observation`` objects attached to sub-plans of
-    ``df``; their counts are collected by the same write. A replayed run reuses the committed version and its
-    stored counts.
+    ``extra`` adds counts that need a query of their own. A replayed run reuses
+    the committed version and its stored counts.
     """
     import uuid
 
@@ -96,10 +72,7 @@ def commit_with_report(
     observed = observed.drop(*drop)
     committed, wrote = commit_version(spark, observed, table_name, key, root)
     if wrote:
-        report = {k: v for k, v in obs.get.items()}
-        for name, sub in (observations or {}).items():
-            report.update({f"{name}_{k}": v for k, v in sub.get.items()})
-        report.update(extra or {})
+        report = obs.get | (extra() if extra else {})
         write_report(spark, table_name, key, report, root)
     else:
         report = read_report(spark, table_name, key, root) or {}

@@ -7,6 +7,8 @@ the next table version with its run counts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -291,13 +293,12 @@ def merge_metrics() -> dict:
     }
 
 
-def _ingest(spark, data_dir, batch, as_of, job, purge_mode, root, extra_metrics=None, observations=None):
+def _ingest(spark, data_dir, batch, as_of, job, purge_mode, root, extra_metrics=None, extra=None):
     merged = M.upsert_hazards(table(spark, data_dir, "hazard_snapshot"), batch, as_of)
     removed = H.purge_condition(as_of, purge_mode) if purge_mode else F.lit(False)
     out, report = commit_with_report(
         spark, merged.withColumn("_removed", removed), "hazards", run_key(data_dir, job, as_of),
-        {**merge_metrics(), **(extra_metrics or {})}, root, drop=("_change", "_removed"), keep=~F.col("_removed"),
-        observations=observations,
+        {**merge_metrics(), **(extra_metrics or {})}, root, extra, drop=("_change", "_removed"), keep=~F.col("_removed"),
     )
     return out
 
@@ -314,24 +315,19 @@ def permit_hazard_ingest(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
 def traffic_hazard_ingest(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """Traffic job: merge TRAFFIC hazards of congested segments, purge expired traffic, write.
 
-    Besides the merge counts, the report holds the congested readings
-    classified and those left outside school zones, observed inside the same
-    write (no extra pass over the feed).
+    Besides the merge counts, the report holds the congested segments and how
+    many of them have no reading outside school zones.
     """
-    import uuid
+    classified = traffic_congestion(spark, data_dir)
+    outside = TR.outside_school_zones(classified, active_schools(spark, data_dir, as_of), as_of)
 
-    from pyspark.sql import Observation
+    def segments() -> dict:
+        found, left = (rows.select(F.countDistinct("segment_id")).first()[0] for rows in (classified, outside))
+        return {"segments_classified": found, "segments_dropped_near_schools": found - left}
 
-    classified_obs = Observation(f"classified_{uuid.uuid4().hex[:8]}")
-    outside_obs = Observation(f"outside_{uuid.uuid4().hex[:8]}")
-    classified = traffic_congestion(spark, data_dir).observe(classified_obs, F.count(F.lit(1)).alias("readings"))
-    outside = TR.outside_school_zones(classified, active_schools(spark, data_dir, as_of), as_of).observe(
-        outside_obs, F.count(F.lit(1)).alias("readings")
-    )
     return _ingest(
         spark, data_dir, H.traffic_hazards(outside, as_of), as_of, "traffic", "traffic", root,
-        {"segments_written": F.count_if(F.col("_change") != "kept")},
-        observations={"classified": classified_obs, "outside_school_zones": outside_obs},
+        {"segments_written": F.count_if(F.col("_change") != "kept")}, segments,
     )
 
 
@@ -352,7 +348,7 @@ def permit_validation_export(spark: SparkSession, data_dir: str, output_path: st
     from ..sources.sinks import version_path
 
     rows = validated_permits(spark, data_dir, as_of)
-    path = output_path or version_path(spark, "permit_exports", run_key(data_dir, as_of)) + ".csv"
+    path = output_path or version_path(spark, "permit_exports", run_key(data_dir, as_of, uuid.uuid4().hex)) + ".csv"
     return export_validated_permits(spark, rows, path)
 
 

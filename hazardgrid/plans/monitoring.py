@@ -9,7 +9,7 @@ from ..operators import hazards as H
 from ..operators import reports as RP
 from ..sources import feeds
 from ..sources.sinks import write_version
-from .common import DEFAULT_AS_OF, live_hazards, run_key, table
+from .common import DEFAULT_AS_OF, live_hazards, run_key, table, unexpired_hazards
 from .hazards import CITY_NAME, active_schools, weather_upsert
 from .sql_text import AS_OF_SQL, local_date
 
@@ -21,7 +21,7 @@ def hazard_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_O
 
 def severity_distribution(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Live hazards per severity, ascending."""
-    return RP.severity_distribution(live_hazards(spark, data_dir, as_of))
+    return RP.severity_distribution(unexpired_hazards(spark, data_dir, as_of))
 
 
 def map_hazards(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, min_severity: int = 1, limit: int = RP.MAP_LIMIT) -> DataFrame:
@@ -64,19 +64,20 @@ def monitoring_dashboard(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     """Refresh every monitoring figure as one long table (figure, value_json), written as a version.
 
     Figures: hazard summary, severity mix, alert stats, weather per city,
-    live hazard and active school counts, the details list size and the
+    live hazard and active school counts, the map and details lists and the
     recent saved routes.
     """
     live = live_hazards(spark, data_dir, as_of)
     subs = table(spark, data_dir, "route_subscriptions")
     figures = [
         _figure("hazard_summary", RP.hazard_summary(live)),
-        _figure("severity_distribution", RP.severity_distribution(live)),
+        _figure("severity_distribution", RP.severity_distribution(unexpired_hazards(spark, data_dir, as_of))),
         _figure("alert_stats", RP.alert_stats(table(spark, data_dir, "alert_log"), as_of)),
         _figure("weather", weather_upsert(spark, data_dir)),
         _figure("active_hazards", live.agg(F.count(F.lit(1)).alias("live_hazards"))),
         _figure("active_schools", active_schools(spark, data_dir, as_of).agg(F.count(F.lit(1)).alias("active_schools"))),
         _figure("map_hazards", RP.map_hazards(live).select("rank", "source_id", "type", "severity")),
+        _figure("hazard_details", RP.hazard_details(live)),
         _figure("recent_subscriptions", RP.recent_subscriptions(subs)),
     ]
     out = figures[0]

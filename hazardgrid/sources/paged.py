@@ -1,28 +1,25 @@
 """Paged scan of an open-data dataset as a Python data source.
 
-Each page of ``page_size`` records is one input partition, so pages are
-fetched in parallel by the tasks, never through the driver. Transient
-failures (HTTP 429, 500, 502, 503, 504 or a connection error) are retried
-with a growing wait; any other status raises; running out of attempts fails
-the task, so Spark's own task retry applies on top.
-
-Two transports are built in:
-
-* ``http``: a Socrata-style endpoint ``<base_url>/<dataset>.json`` queried
-  with ``$limit``, ``$offset``, ``$order``, ``$select`` and ``$where``.
-  Simple comparisons on columns are pushed into ``$where`` (enable
-  ``spark.sql.python.filterPushdown.enabled``); the rest stay in Spark.
-* ``file``: ``base_url`` is a folder of page files (JSON lines, one file per
-  page, in name order), as landed by an earlier fetch. Nothing is pushed.
-
-Register with ``spark.dataSource.register(PagedFeedSource)`` and read with
-``spark.read.format("paged_feed").schema(...).options(...).load()``.
+Pages of ``page_size`` records are fetched by the tasks, never through the
+driver. Transient failures (HTTP 429, 500, 502, 503, 504 or a connection
+error) are retried with a growing wait; any other status raises; running out
+of attempts fails the task, so Spark's own task retry applies on top.
+
+The service answers at ``<base_url>/<dataset>.json`` and is queried with
+``$limit``, ``$offset``, ``$order``, ``$select`` and ``$where``. Without the
+``limit`` option the whole dataset is read: each of ``readers`` tasks takes
+every so many-th page until one comes back short. More than one page needs
+``order``, or pages could repeat or skip records. Simple comparisons on
+columns move into ``$where``, unless there is a ``limit``, which counts
+records before Spark filters them.
+
+Pages that an earlier fetch has landed as JSON lines are read with
+``transport="file"`` from any storage that Spark reads.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import time
 import urllib.error
 import urllib.parse
@@ -43,12 +40,13 @@ class PageFetchError(Exception):
     pass
 
 
-class Page(InputPartition):
-    def __init__(self, index: int, offset: int, location: str):
-        super().__init__(index)
-        self.index = index
-        self.offset = offset
-        self.location = location
+class Pages(InputPartition):
+    """Every ``step``-th page from page ``first`` on."""
+
+    def __init__(self, first: int, step: int):
+        super().__init__(first)
+        self.first = first
+        self.step = step
 
 
 def with_retries(fetch, attempts: int, wait_s: float, sleep=time.sleep):
@@ -91,60 +89,52 @@ class PagedFeedReader(DataSourceReader):
     def __init__(self, schema, options):
         self.schema = schema
         self.options = options
-        self.transport = options.get("transport", "http")
         self.page_size = int(options.get("page_size", "1000"))
-        self.attempts = int(options.get("attempts", DEFAULT_ATTEMPTS))
-        self.wait_s = float(options.get("retry_wait_s", DEFAULT_WAIT_S))
+        self.limit = int(options["limit"]) if options.get("limit") else None
         self.where = [options["where"]] if options.get("where") else []
+        if not options.get("order") and (self.limit is None or self.limit > self.page_size):
+            raise ValueError("give the 'order' option: pages without an order may repeat or skip records")
 
     def partitions(self):
-        if self.transport == "file":
-            folder = self.options["base_url"]
-            files = sorted(n for n in os.listdir(folder) if not n.startswith((".", "_")))
-            return [Page(i, i * self.page_size, os.path.join(folder, n)) for i, n in enumerate(files)]
-        limit = int(self.options.get("limit", str(self.page_size)))
-        pages = max(1, -(-limit // self.page_size))
-        return [Page(i, i * self.page_size, self.options["base_url"]) for i in range(pages)]
-
-    def _url(self, page: Page) -> str:
-        limit = int(self.options.get("limit", str(self.page_size)))
-        params = {"$limit": str(min(self.page_size, limit - page.offset)), "$offset": str(page.offset)}
+        readers = int(self.options.get("readers", "8"))
+        if self.limit is not None:
+            readers = min(readers, max(1, -(-self.limit // self.page_size)))
+        return [Pages(first, readers) for first in range(readers)]
+
+    def _url(self, offset: int, size: int) -> str:
+        params = {"$limit": str(size), "$offset": str(offset), "$select": ",".join(self.schema.fieldNames())}
         if self.options.get("order"):
             params["$order"] = self.options["order"]
-        params["$select"] = ",".join(self.schema.fieldNames())
         if self.where:
             params["$where"] = " AND ".join(f"({w})" for w in self.where)
-        return f"{page.location.rstrip('/')}/{self.options['dataset']}.json?{urllib.parse.urlencode(params)}"
-
-    def _fetch_http(self, page: Page):
-        def call():
-            try:
-                with urllib.request.urlopen(self._url(page), timeout=float(self.options.get("timeout_s", "30"))) as resp:
-                    return json.loads(resp.read().decode("utf-8"))
-            except urllib.error.HTTPError as e:
-                if e.code in TRANSIENT_STATUS:
-                    raise TransientError(str(e.code))
-                raise
-            except (urllib.error.URLError, ConnectionError, TimeoutError) as e:
-                raise TransientError(str(e))
-
-        return with_retries(call, self.attempts, self.wait_s)
-
-    def _fetch_file(self, page: Page):
-        def call():
-            try:
-                with open(page.location, encoding="utf-8") as fh:
-                    return [json.loads(line) for line in fh if line.strip()]
-            except OSError as e:
-                raise TransientError(str(e))
-
-        return with_retries(call, self.attempts, self.wait_s)
-
-    def read(self, partition: Page):
-        records = self._fetch_file(partition) if self.transport == "file" else self._fetch_http(partition)
-        names = self.schema.fieldNames()
-        for rec in records:
-            yield tuple(_text(rec.get(n)) for n in names)
+        return f"{self.options['base_url'].rstrip('/')}/{self.options['dataset']}.json?{urllib.parse.urlencode(params)}"
+
+    def fetch(self, url: str) -> list[dict]:
+        try:
+            with urllib.request.urlopen(url, timeout=float(self.options.get("timeout_s", "30"))) as resp:
+                return json.loads(resp.read().decode("utf-8"))
+        except urllib.error.HTTPError as e:
+            if e.code in TRANSIENT_STATUS:
+                raise TransientError(str(e.code))
+            raise
+        except (urllib.error.URLError, ConnectionError, TimeoutError) as e:
+            raise TransientError(str(e))
+
+    def read(self, partition: Pages):
+        import pyarrow as pa
+
+        attempts, wait_s = int(self.options.get("attempts", DEFAULT_ATTEMPTS)), float(self.options.get("retry_wait_s", DEFAULT_WAIT_S))
+        names, page = self.schema.fieldNames(), partition.first
+        while True:
+            offset = page * self.page_size
+            size = self.page_size if self.limit is None else min(self.page_size, self.limit - offset)
+            if size <= 0:
+                return
+            records = with_retries(lambda: self.fetch(self._url(offset, size)), attempts, wait_s)
+            yield pa.RecordBatch.from_arrays([pa.array([_text(r.get(n)) for r in records], pa.string()) for n in names], names=names)
+            if len(records) < size:
+                return
+            page += partition.step
 
 
 def _text(value):
@@ -154,7 +144,7 @@ def _text(value):
 
 
 class PushdownPagedFeedReader(PagedFeedReader):
-    """The HTTP reader that also moves simple column comparisons into ``$where``."""
+    """The reader that also moves simple column comparisons into ``$where``."""
 
     def pushFilters(self, filters):
         for f in filters:
@@ -179,7 +169,7 @@ class PagedFeedSource(DataSource):
         return ", ".join(f"{f.strip()} string" for f in fields.split(","))
 
     def reader(self, schema):
-        if self.options.get("transport", "http") == "http" and self.options.get("pushdown") == "true":
+        if self.options.get("pushdown") == "true" and not self.options.get("limit"):
             return PushdownPagedFeedReader(schema, self.options)
         return PagedFeedReader(schema, self.options)
 
@@ -192,6 +182,9 @@ def read_paged_feed(spark, schema, **options):
     Python workers by value, so the workers need not have this package
     installed.
     """
+    if options.get("transport") == "file":
+        return spark.read.schema(schema).json(options["base_url"])
+
     import sys
 
     from pyspark import cloudpickle

@@ -3,7 +3,8 @@
 A job never writes over the table it reads. Each run writes a new version
 folder named by a key of the run (for example its ``as_of`` or batch id), so a
 replayed run finds its version already committed and reuses it. Versions live
-under the shared folder of ``hazardgrid.session.shared_root``.
+under a store: the folder that the caller names as ``root``, or one of the
+Spark application's own under ``hazardgrid.session.shared_root``.
 """
 
 from __future__ import annotations
@@ -42,8 +43,18 @@ def safe_key(key: str) -> str:
     return re.sub(r"[^A-Za-z0-9_.=-]+", "_", key)
 
 
+def default_store(spark: SparkSession) -> str:
+    """The table store of this Spark application; jobs that build on earlier runs name a store of their own."""
+    return f"{shared_root(spark)}/{spark.sparkContext.applicationId}"
+
+
 def version_path(spark: SparkSession, table: str, key: str, root: str | None = None) -> str:
-    return f"{(root or shared_root(spark)).rstrip('/')}/tables/{table}/v={safe_key(key)}"
+    return f"{(root or default_store(spark)).rstrip('/')}/tables/{table}/v={safe_key(key)}"
+
+
+def version_key(path: str) -> str:
+    """The key that a version folder was written under, whichever attempt wrote it."""
+    return path.rstrip("/").rsplit("/v=", 1)[1].split(".attempt-")[0]
 
 
 def commit_version(
@@ -51,13 +62,14 @@ def commit_version(
 ) -> tuple[DataFrame, bool]:
     """Commit ``df`` as version ``key`` of ``table``; returns (committed rows, written now).
 
-    An already committed version (its ``_SUCCESS`` marker exists) is reused as
-    is, so replays are harmless. A folder left by a failed attempt is never
+    A version that any earlier attempt committed (its ``_SUCCESS`` marker
+    exists) is reused as is, so replays are harmless. A folder left by a failed attempt is never
     removed: the new attempt writes beside it under a fresh name.
     """
+    for path in committed_versions(spark, table, key, root):
+        if version_key(path) == safe_key(key):
+            return spark.read.format(fmt).load(path), False
     path = version_path(spark, table, key, root)
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.format(fmt).load(path), False
     if path_exists(spark, path):
         path = f"{path}.attempt-{uuid.uuid4().hex[:8]}"
     df.write.format(fmt).mode("errorifexists").save(path)
@@ -98,10 +110,8 @@ def read_report(spark: SparkSession, table: str, key: str, root: str | None = No
 
 
 def committed_versions(spark: SparkSession, table: str, key_prefix: str, root: str | None = None) -> list[str]:
-    """Paths of the committed versions of ``table`` whose key starts with ``key_prefix``."""
+    """One path for each committed version of ``table`` whose key starts with ``key_prefix``."""
     pattern = version_path(spark, table, key_prefix, root) + "*/_SUCCESS"
     fs, jpath = _fs(spark, pattern)
-    statuses = fs.globStatus(jpath)
-    if statuses is None:
-        return []
-    return sorted(str(s.getPath().getParent().toString()) for s in statuses)
+    paths = sorted(str(s.getPath().getParent().toString()) for s in fs.globStatus(jpath) or [])
+    return list({version_key(p): p for p in reversed(paths)}.values())[::-1]

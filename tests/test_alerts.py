@@ -73,6 +73,31 @@ def test_alert_cycle_replay_and_cooldown_on_real_tables(spark, sf001, root):
     assert resent == set()
 
 
+def test_changed_inputs_keep_the_cooldown(spark, sf001, root):
+    """The history belongs to the store, so new input files don't send alerts again, and neither does a replay."""
+    inputs = {}
+    for name in ("first", "second"):
+        inputs[name] = f"{root}/{name}"
+        for table in ("hazard_snapshot", "route_subscriptions", "alert_log"):
+            spark.read.parquet(f"{sf001}/{table}.parquet").write.parquet(f"{inputs[name]}/{table}.parquet")
+    sent = AP.run_alert_cycle(spark, inputs["first"], run_id="r1", root=root)["outbox"].count()
+    assert sent > 0
+    assert AP.run_alert_cycle(spark, inputs["second"], run_id="r1", root=root)["outbox"].count() == sent
+    later = AP.run_alert_cycle(spark, inputs["second"], run_id="r2", as_of="2026-03-27T13:31:00Z", root=root)
+    assert later["outbox"].count() == later["history"].count() == 0
+
+
+def test_interrupted_write_is_settled_by_one_retry(spark, root):
+    from hazardgrid.sources.sinks import commit_version, committed_versions, version_path, write_text
+
+    write_text(spark, version_path(spark, "t", "k-b1", root) + "/part-0", "left by a failed attempt")
+    rows = spark.range(3)
+    assert [commit_version(spark, rows, "t", "k-b1", root)[1] for _ in range(3)] == [True, False, False]
+    commit_version(spark, rows, "t", "k-b10", root)
+    assert len(committed_versions(spark, "t", "k-b", root)) == 2
+    assert commit_version(spark, rows, "t", "k-b1", root)[0].count() == 3
+
+
 def test_dry_run_ignores_cooldown_and_writes_nothing(spark, sf001, root):
     dry = AP.run_alert_cycle(spark, sf001, run_id="dry", dry_run=True, root=root)
     real = AP.run_alert_cycle(spark, sf001, run_id="real", root=root)
@@ -140,7 +165,7 @@ def test_outbox_sender_runs_in_the_tasks(spark):
         # Made up for the test: every other message fails.
         return ["sent" if i % 2 == 0 else "failed" for i in range(len(pdf))]
 
-    out = A.outbox(A.alert_payloads(alerts), "run-x", sender).collect()
+    out = A.delivered(A.outbox(A.alert_payloads(alerts), "run-x"), sender).collect()
     assert {r["delivery_status"] for r in out} <= {"sent", "failed"} and len(out) == 2
     rows = A.history_rows(alerts, spark.createDataFrame(out, A.OUTBOX_SCHEMA), "run-x", AS_OF).collect()
     failed = [r for r in rows if r["delivery_status"] == "failed"]

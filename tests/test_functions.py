@@ -1,6 +1,7 @@
 """Scalar rules: scores, levels, messages, bands, clock, parsing and projection."""
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,64 +14,40 @@ from hazardgrid.operators.traffic import classify_congestion
 from hazardgrid.sources.routes import load_routes
 from hazardgrid.sources.tables import ROUTE_REQUESTS
 
-SCORE_CASES = [
-    ("none", [], 25.0, 0, "LOW"),
-    ("one_on_route", [(0.0, 5)], 25.0, 25, "LOW"),
-    ("three_close", [(0.0, 5), (5.0, 5), (10.0, 4)], 25.0, 57, "MODERATE"),
-    ("at_edge", [(25.0, 5)], 25.0, 0, "LOW"),
-    ("outside", [(30.0, 5)], 25.0, 0, "LOW"),
-    ("capped_50", [(0.0, 5)] * 50, 25.0, 100, "HIGH"),
-    ("capped_10", [(0.0, 5)] * 10, 25.0, 100, "HIGH"),
-    ("mixed", [(0.0, 5), (5.0, 4), (10.0, 3)], 25.0, 50, "MODERATE"),
-    ("custom_buffer", [(40.0, 5)], 50.0, 5, "LOW"),
-    ("low_severity", [(0.0, 1)], 25.0, 5, "LOW"),
-]
-
-
-def test_documented_score_cases(spark):
-    routes = spark.createDataFrame([(c[0], c[2]) for c in SCORE_CASES], "request_id string, buffer_meters double")
-    rows = [(c[0], d, s, c[2]) for c in SCORE_CASES for d, s in c[1]]
-    matches = spark.createDataFrame(rows, "request_id string, distance_m double, severity int, buffer_meters double")
+def test_scores_are_exact_sums(spark):
+    """A hazard weighs severity times its share of the buffer left between it and the route; five full points fill a fifth."""
+    # Tenths of metres, so that the expected score is exact: some sums hit a level's edge, some miss it by one tenth.
+    cases = {f"s{severity}-d{d}": (180, [(severity, d)]) for severity in range(1, 6) for d in (0, 1, 90, 179, 180, 181)}
+    cases |= {"forty": (200, [(4, 0), (4, 0)]), "under_forty": (200, [(4, 0), (4, 1)]), "seventy": (350, [(5, 0)] * 2 + [(4, 0)]), "under_seventy": (350, [(5, 0)] * 2 + [(4, 1)]),
+              "full": (70, [(2, 7 * k) for k in range(10)] * 3), "nothing": (120, [])}
+    routes = spark.createDataFrame([(k, b / 10) for k, (b, _) in cases.items()], "request_id string, buffer_meters double")
+    near = [(k, d / 10, severity, b / 10) for k, (b, hazards) in cases.items() for severity, d in hazards]
+    matches = spark.createDataFrame(near, "request_id string, distance_m double, severity int, buffer_meters double")
     got = {r["request_id"]: (r["risk_score"], r["risk_level"], r["hazard_count"]) for r in score_routes(routes, matches).collect()}
-    for name, hazards, _, score, level in SCORE_CASES:
-        assert got[name][:2] == (score, level), name
-        assert got[name][2] == len(hazards)
-
+    for name, (b, hazards) in cases.items():
+        score = min(100, 5 * sum(severity * max(0, b - d) for severity, d in hazards) // b)
+        level = "HIGH" if score >= 70 else "MODERATE" if score >= 40 else "LOW"
+        assert got[name] == (score, level, len(hazards)), name
+    assert [got[n][0] for n in ("forty", "under_forty", "seventy", "under_seventy", "full")] == [40, 39, 70, 69, 100]
 
-def test_score_bands_at_edges(spark):
-    df = spark.createDataFrame([(39,), (40,), (69,), (70,)], "s int")
-    got = [r[0] for r in df.select(bands.risk_level(F.col("s"))).collect()]
-    assert got == ["LOW", "MODERATE", "MODERATE", "HIGH"]
 
+def test_every_level_has_its_message(spark):
+    levels = [(level, n) for level in ("HIGH", "MODERATE", "LOW") for n in (0, 2)]
+    got = [r[0] for r in spark.createDataFrame(levels, "level string, n int").select(bands.risk_message(F.col("level"), F.col("n"))).collect()]
+    assert got == [bands.NO_HAZARDS_MESSAGE if n == 0 else bands.RISK_MESSAGES[level] for level, n in levels]
 
-def test_risk_messages(spark):
-    df = spark.createDataFrame([("LOW", 0), ("HIGH", 5), ("MODERATE", 3), ("LOW", 1)], "level string, n int")
-    got = [r[0] for r in df.select(bands.risk_message(F.col("level"), F.col("n"))).collect()]
-    assert "No hazards" in got[0]
-    assert "alternate" in got[1]
-    assert "aware" in got[2]
-    assert "clear" in got[3]
 
+def test_aqi_bands_at_each_edge(spark):
+    lowest = {51: (2, "Moderate"), 101: (3, "Unhealthy for Sensitive Groups"), 151: (4, "Unhealthy"), 201: (5, "Very Unhealthy"), 301: (5, "Hazardous")}
+    got = {r[0]: (r[1], r[2]) for r in spark.range(-2, 420).select("id", bands.aqi_severity(F.col("id")), bands.aqi_category(F.col("id"))).collect()}
+    for aqi, band in got.items():
+        assert band == lowest.get(max((edge for edge in lowest if edge <= aqi), default=None), (1, "Good")), aqi
 
-@pytest.mark.parametrize(
-    "aqi,severity,category",
-    [
-        (0, 1, "Good"), (25, 1, "Good"), (-1, 1, "Good"), (50, 1, "Good"), (51, 2, "Moderate"), (75, 2, "Moderate"),
-        (100, 2, "Moderate"), (101, 3, "Unhealthy for Sensitive Groups"), (120, 3, "Unhealthy for Sensitive Groups"),
-        (150, 3, "Unhealthy for Sensitive Groups"), (151, 4, "Unhealthy"), (175, 4, "Unhealthy"), (200, 4, "Unhealthy"),
-        (201, 5, "Very Unhealthy"), (250, 5, "Very Unhealthy"), (300, 5, "Very Unhealthy"), (301, 5, "Hazardous"),
-        (350, 5, "Hazardous"),
-    ],
-)
-def test_aqi_bands(spark, aqi, severity, category):
-    row = spark.range(1).select(bands.aqi_severity(F.lit(aqi)), bands.aqi_category(F.lit(aqi))).first()
-    assert (row[0], row[1]) == (severity, category)
 
-
-def test_wind_multiplier(spark):
-    df = spark.createDataFrame([(None,), (5.0,), (15.0,), (22.5,), (30.0,), (100.0,), (16.0,)], "v double")
-    got = [r[0] for r in df.select(bands.wind_multiplier(F.col("v"))).collect()]
-    assert got == [1.0, 1.0, 1.0, 1.5, 2.0, 2.0, 1.07]
+def test_wind_rises_between_its_edges(spark):
+    speeds = [None, -3.0, 14.99, 15.6, 18.0, 21.75, 29.7, 31.0]
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in speeds], "v double").select(bands.wind_multiplier(F.col("v"))).collect()]
+    assert got == [1.0, 1.0, 1.0, 1.04, 1.2, 1.45, 1.98, 2.0]
 
 
 def test_congestion_levels(spark):
@@ -133,39 +110,38 @@ def _requests(spark, rows):
 
 
 def test_route_loading_and_rejects(spark):
-    ts = dt.datetime(2026, 3, 1)
+    at = dt.datetime(2026, 3, 1)
+    line = "LINESTRING(-87.7 41.7, -87.71 41.7, -87.71 41.72)"
     rows = [
-        (1, ts, [[-87.63, 41.88], [-87.64, 41.89]], None, None, None, None),
-        (2, ts, [[-87.63, 41.88], [-87.64, 41.89], [-87.65, 41.90]], None, 50.0, 2, None),
-        (3, ts, [[-87.63, 41.88]], None, None, None, None),
-        (4, ts, None, "LINESTRING(-87.63 41.88, -87.64 41.89)", None, None, None),
-        (5, ts, None, "  linestring ( -87.63   41.88 ,-87.64 41.89 ) ", None, None, None),
-        (6, ts, None, "LINESTRING(-87.63 41.88, -87.64)", None, None, None),
-        (7, ts, None, None, None, None, None),
-        (8, ts, None, "POINT(-87.63 41.88)", None, None, None),
-        (9, ts, [[-87.63, float("nan")], [-87.64, 41.89]], "LINESTRING(-87.63 41.88, -87.64 41.89)", None, None, None),
-        (4, ts, None, "LINESTRING(-87.63 41.88, -87.64 41.89)", None, None, None),
+        (11, at, [[-87.7, 41.7], [-87.71, 41.7]], None, None, None, None),
+        (12, at, [[-87.7, 41.7], [-87.71, 41.7], [-87.7, 41.7]], None, 80.0, 4, None),
+        (13, at, [[-87.7, 41.7]], None, None, None, None),
+        (14, at, None, line, None, None, None),
+        (15, at, None, " LineString  (-87.7\t41.7 ,  -87.71 41.75)  ", None, None, None),
+        (16, at, None, "LINESTRING(-87.7, 41.7 -87.71 41.75)", None, None, None),
+        (17, at, None, None, None, None, None),
+        (18, at, None, "POLYGON((-87.7 41.7, -87.71 41.7))", None, None, None),
+        (19, at, [[-87.7, float("inf")], [-87.71, 41.7]], line, None, None, None),
+        (14, at, None, line, None, None, None),
     ]
     valid, rejects = load_routes(_requests(spark, rows))
     got = {r["request_id"]: r for r in valid.collect()}
-    assert sorted(got) == [1, 2, 4, 5]
-    assert got[2]["buffer_meters"] == 50.0 and got[2]["min_severity"] == 2
-    assert got[1]["buffer_meters"] == 25.0 and got[1]["min_severity"] == 1
-    assert [tuple(p) for p in got[5]["route"]] == [(-87.63, 41.88), (-87.64, 41.89)]
+    assert sorted(got) == [11, 12, 14, 15]
+    assert (got[12]["buffer_meters"], got[12]["min_severity"]) == (80.0, 4)
+    assert (got[11]["buffer_meters"], got[11]["min_severity"]) == (25.0, 1)
+    assert [tuple(p) for p in got[15]["route"]] == [(-87.7, 41.7), (-87.71, 41.75)]
     reasons = {r["request_id"]: r["reason"] for r in rejects.collect()}
-    assert reasons == {3: "too_few_points", 6: "malformed_wkt", 7: "no_input", 8: "malformed_wkt", 9: "bad_coordinates"}
+    assert reasons == {13: "too_few_points", 16: "malformed_wkt", 17: "no_input", 18: "malformed_wkt", 19: "bad_coordinates"}
 
 
 def test_route_lengths(spark):
-    ts = dt.datetime(2026, 3, 1)
-    rows = [
-        (1, ts, None, "LINESTRING(-87.63 41.88, -87.64 41.89)", None, None, None),
-        (2, ts, [[-87.6298, 41.8781], [-87.6450, 41.9150]], None, None, None, None),
-        (3, ts, [[-87.6298, 41.8781], [-87.6298, 41.8781], [-87.6450, 41.9150]], None, None, None, None),
-    ]
-    valid, _ = load_routes(_requests(spark, rows))
+    at = dt.datetime(2026, 3, 1)
+    path = [[-87.7, 41.7], [-87.71, 41.7], [-87.71, 41.72], [-87.71, 41.72]]
+    valid, _ = load_routes(_requests(spark, [(1, at, path, None, None, None, None), (2, at, path[::-1], None, None, None, None), (3, at, path[2:], None, None, None, None)]))
     got = {r[0]: r[1] for r in with_route_length(valid).select("request_id", "route_length_km").collect()}
-    assert got == {1: 1.39, 2: 4.29, 3: 4.29}
+    points = [project_point(*p) for p in path]
+    length = round(sum(math.dist(a, b) for a, b in zip(points, points[1:])) / 1000, 2)
+    assert got == {1: length, 2: length, 3: 0.0}
 
 
 def test_projection_origin_and_scale():

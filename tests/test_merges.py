@@ -126,6 +126,14 @@ def test_subscription_calls_in_order(spark):
     assert sorted(r["call_id"] for r in out["rejects"].collect()) == [6, 7]
 
 
+def test_routes_without_a_line_are_rejected(spark):
+    routes = [None, "", "LINESTRING(-87.7 41.7)", "LINESTRING(-87.7 x, -87.6 41.7)", "POINT(-87.7 41.7)", "LINESTRING(-87.7 41.7, -87.6 41.7)"]
+    calls = spark.createDataFrame([_call(k, T0, "subscribe", "u", route_wkt=r, route_name=str(k)) for k, r in enumerate(routes)], API_CALLS)
+    accepted, rejected = M.subscribe_calls(calls)
+    assert [r["call_id"] for r in accepted.collect()] == [5]
+    assert {r["call_id"]: r["reason"] for r in rejected.collect()} == {k: "invalid_route" for k in range(5)}
+
+
 def test_toggle_and_delete_need_the_owner(spark):
     current = _subs(spark, [("s1", "u1", WKT_A, "tok1", True, 3, "R", T0, T0)])
     calls = spark.createDataFrame([
