@@ -26,6 +26,8 @@ CHUNK_BITS = 8
 RANK_BITS = 512
 #: Ids per stored block. A longer document has a block of its own.
 BLOCK_TOKENS = 1 << 20
+#: Chunks of text whose ids a Python worker remembers, about 170 MB of them.
+CACHED_CHUNKS = 800_000
 
 BLOCK_SCHEMA = (
     "part long, block long, part_start long, n_tokens long, doc_ids array<long>, doc_ends array<long>, "
@@ -95,7 +97,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = document_encoder(tokenizer, end_id)
+        encoder = document_encoder(tokenizer, end_id, CACHED_CHUNKS)
         part, block, start = TaskContext.get().partitionId(), 0, 0
         names, ends, texts, held = [], [], [], 0
 
@@ -144,7 +146,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(names, pa.int64()), pa.array([start + a for a in first], pa.int64()), pa.array(texts, pa.binary())], schema=_READ)
 
-    placed = blocks.join(starts, "part").select(
+    # One row per part of the files, so the blocks stay where they are.
+    placed = blocks.join(F.broadcast(starts), "part").select(
         (F.col("before") + F.col("part_start")).alias("start"), "doc_ids", "doc_ends", "chunks", "continues")
     return placed.mapInArrow(run, "doc_id long, start long, ids binary")
 

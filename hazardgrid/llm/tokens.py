@@ -27,13 +27,14 @@ def _byte_letters() -> dict[int, str]:
 class _Cache(dict):
     """Computes missing values and starts over when full, so memory stays bounded."""
 
-    def __init__(self, compute):
+    def __init__(self, compute, size: int):
         super().__init__()
         self.compute = compute
+        self.size = size
 
     def __missing__(self, key):
         value = self.compute(key)
-        if len(self) >= CACHED_CHUNKS:
+        if len(self) >= self.size:
             self.clear()
         self[key] = value
         return value
@@ -42,14 +43,14 @@ class _Cache(dict):
 class DocumentEncoder:
     """Texts (UTF-8 bytes) to little-endian unsigned 32-bit ids, an end id after each document."""
 
-    def __init__(self, path: str | None = None, end_id: int = END_ID):
+    def __init__(self, path: str | None = None, end_id: int = END_ID, cached: int = CACHED_CHUNKS):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
         self.end = end_id.to_bytes(4, "little")
         self.letters = _byte_letters()
-        self.words = _Cache(self._word)
-        self.chunks = _Cache(self._chunk)
+        self.words = _Cache(self._word, cached)
+        self.chunks = _Cache(self._chunk, cached)
 
     def _word(self, word: str) -> bytes:
         """A lower-case word of Latin letters, which the tokenizer keeps as one piece."""
@@ -73,9 +74,9 @@ class DocumentEncoder:
 _encoders: dict[tuple, DocumentEncoder] = {}
 
 
-def document_encoder(path: str | None = None, end_id: int = END_ID) -> DocumentEncoder:
+def document_encoder(path: str | None = None, end_id: int = END_ID, cached: int = CACHED_CHUNKS) -> DocumentEncoder:
     """One encoder per Python worker and vocabulary; its cache serves all tasks of the worker."""
-    key = (path, end_id)
+    key = (path, end_id, cached)
     if key not in _encoders:
-        _encoders[key] = DocumentEncoder(path, end_id)
+        _encoders[key] = DocumentEncoder(path, end_id, cached)
     return _encoders[key]
