@@ -154,9 +154,14 @@ def _is_main(place: str) -> bool:
 
 
 def article_slots(wrapper: list[list]) -> set[str]:
-    """Places of a wrapper that hold the article: those in a main element, or all that nothing marks as something else."""
-    places = {place for unit, _, _ in wrapper for place in unit if not _is_boilerplate(place)}
-    return {p for p in places if _is_main(p)} or places
+    """Places of a wrapper that can hold the article: all that nothing marks as something else."""
+    return {place for unit, _, _ in wrapper for place in unit if not _is_boilerplate(place)}
+
+
+def article_text(blocks: list[tuple[str, str]], slots: set[str]) -> str:
+    """The blocks of a page that fill article slots: those in a main element, or all if the page has none there."""
+    filled = [(place, text) for place, text in blocks if place in slots]
+    return "\n".join([text for place, text in filled if _is_main(place)] or [text for _, text in filled])
 
 
 def with_host(pages: DataFrame) -> DataFrame:
@@ -219,7 +224,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
                     if len(slots) > 10_000:
                         slots.clear()
                     slots[wrapper] = article_slots(json.loads(wrapper))
-                texts.append("\n".join(text for place, text in page_blocks(page.as_py()) if place in slots[wrapper]))
+                texts.append(article_text(page_blocks(page.as_py()), slots[wrapper]))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     fields = {f.name: f.dataType.simpleString() for f in pages.schema}

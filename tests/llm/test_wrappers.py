@@ -35,3 +35,10 @@ def test_wrapper_grows():
 
 def test_blocks_end_with_their_element():
     assert page_blocks("<div>a<p>b</div>c") == [("div", "a"), ("div/p", "b"), ("", "c")]
+
+
+def test_each_page_has_its_own_layout(spark):
+    rows = [(1, "https://a.example/new", "<article><p>New</article><div>Outside</div>"), (2, "https://a.example/old", "<div><p>Old</div><footer>end</footer>"),
+            (3, None, "<main>One site</main>"), (4, "", "<div>Another site</div>")]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {1: "New", 2: "Old", 3: "One site", 4: "Another site"}
