@@ -1,9 +1,11 @@
 """Main text of web pages through wrappers inferred for each host.
 
 A wrapper is a union-free regular expression over the blocks of a host's pages:
-a sequence of groups, each there once, optionally or repeatedly, whose members
-are text slots named by their place in the markup. Pages are aligned one after
-another; where they differ, a group becomes optional or repeated.
+a sequence of groups, each there once, optionally or repeatedly. Their members
+are text slots, named by their place in the markup, and template texts, named by
+their place and a digest: what most pages of the host repeat word for word.
+Pages are aligned one after another; where they differ, a group becomes
+optional or repeated. Only what fills slots can be the article.
 """
 
 from __future__ import annotations
@@ -44,6 +46,8 @@ MARKS = {
     "recommended", "complementary", "contentinfo", "search", "reply", "replies", "commentlist", "discussion", "gdpr", "toolbar", "topbar",
 }
 MAX_WRAPPER_BYTES = 64 << 20
+#: Fewer pages than this don't show that a text belongs to the template.
+TEMPLATE_PAGES = 3
 
 
 def page_blocks(page: str) -> list[tuple[str, str]]:
@@ -153,15 +157,34 @@ def _is_main(place: str) -> bool:
     return any(part in MAIN for sign in place.split("/") for part in sign.split("."))
 
 
-def article_slots(wrapper: list[list]) -> set[str]:
-    """Places of a wrapper that can hold the article: all that nothing marks as something else."""
-    return {place for unit, _, _ in wrapper for place in unit if not _is_boilerplate(place)}
+def text_digest(place: str, text: str) -> int:
+    """A signed 64-bit hash of a block."""
+    import xxhash
 
+    value = xxhash.xxh64_intdigest(f"{place}\n{text}".encode("utf-8", "surrogatepass"))
+    return value - (value >> 63 << 64)
 
-def article_text(blocks: list[tuple[str, str]], slots: set[str]) -> str:
-    """The blocks of a page that fill article slots: those in a main element, or all if the page has none there."""
-    filled = [(place, text) for place, text in blocks if place in slots]
-    return "\n".join([text for place, text in filled if _is_main(place)] or [text for _, text in filled])
+
+def tokens(blocks: list[tuple[str, str]], template: set[int]) -> list[str]:
+    """The members of a wrapper that describe a page: places, with the digest if the text is the template's."""
+    digests = [text_digest(*block) if template else 0 for block in blocks]
+    return [f"{place}#{digest}" if digest in template else place for (place, _), digest in zip(blocks, digests)]
+
+
+def template_digests(wrapper: list[list]) -> set[int]:
+    return {int(token.rpartition("#")[2]) for unit, _, _ in wrapper for token in unit if "#" in token}
+
+
+def article_text(blocks: list[tuple[str, str]], template: set[int]) -> str:
+    """The article of a page: blocks that nothing marks as something else and that aren't the template's.
+
+    Those in a main element are preferred, if the page has any. A page on
+    which all of them are the template's keeps them.
+    """
+    unmarked = [block for block in blocks if not _is_boilerplate(block[0])]
+    unmarked = [block for block in unmarked if _is_main(block[0])] or unmarked
+    varying = [block for block in unmarked if text_digest(*block) not in template] if template else unmarked
+    return "\n".join(text for _, text in varying or unmarked)
 
 
 def with_host(pages: DataFrame) -> DataFrame:
@@ -169,6 +192,33 @@ def with_host(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
 
 
+def template_texts(pages: DataFrame) -> DataFrame:
+    """``host`` and ``template``, digests of the blocks that more than half of its pages repeat, at least ``TEMPLATE_PAGES``.
+
+    Pages with the same blocks count as one, so copies of a page don't make it a template.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [[text_digest(*block) for block in page_blocks(page.as_py())] for page in batch.column(1)]
+            whole = [text_digest("", " ".join(map(str, digests))) for digests in found]
+            digests = [sorted(set(digests)) for digests in found]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(whole, pa.int64()), pa.array(digests, pa.list_(pa.int64()))], names=["host", "page", "digests"])
+
+    found = with_host(pages).select("host", "html").mapInArrow(run, "host string, page long, digests array<long>")
+    found = staged(found.where(F.size("digests") > 0).dropDuplicates(["host", "page"]))
+    hosts = found.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES)
+    repeated = found.select("host", F.explode("digests").alias("digest")).groupBy("host", "digest").agg(F.count("*").alias("times"))
+    common = repeated.where(F.col("times") >= TEMPLATE_PAGES).join(hosts, "host").where(2 * F.col("times") > F.col("pages"))
+    return common.groupBy("host").agg(F.sort_array(F.collect_list("digest")).alias("template"))
+
+
+def _with_small(pages: DataFrame, hosts: DataFrame, size: int, how: str) -> DataFrame:
+    """``pages`` joined with a table of hosts, which is broadcast only if it is small."""
+    return pages.join(F.broadcast(hosts) if size <= MAX_WRAPPER_BYTES else hosts, "host", how)
+
+
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``host`` and ``wrapper`` (JSON) from all pages of each host.
 
@@ -184,8 +234,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array([*wrappers], pa.string()), pa.array(texts, pa.string())], names=["host", "wrapper"])
 
         for batch in batches:
-            for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = fold([place for place, _ in page_blocks(page.as_py())])
+            for host, page, template in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                found = fold(tokens(page_blocks(page.as_py()), set(template.as_py() or ())))
                 wrappers[host] = align(wrappers[host], found) if host in wrappers else found
             if len(wrappers) > 100_000:
                 yield rows()
@@ -200,31 +250,33 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         return pa.table({"host": [host], "wrapper": [json.dumps(first)]})
 
     schema = "host string, wrapper string"
-    return with_host(pages).select("host", "html").mapInArrow(partial, schema).distinct().groupBy("host").applyInArrow(whole, schema)
+    templates = staged(template_texts(pages))
+    size = templates.agg(F.sum(F.length("host") + 8 * F.size("template"))).first()[0] or 0
+    return _with_small(with_host(pages), templates, size, "left").select("host", "html", "template").mapInArrow(partial, schema).distinct().groupBy("host").applyInArrow(whole, schema)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text``, the article, of every row of ``pages``.
 
     The blocks of a page that fill article slots of its host's wrapper, joined by
-    line breaks; empty if there are none. Null pages are empty, and pages
+    line breaks; empty if there are none. Texts that most pages of the host repeat are left out. Null pages are empty, and pages
     without a usable address share one wrapper. Repeated rows are extracted each; other columns are ignored.
     Wrappers are broadcast only if they are small, else pages are joined by host.
     """
     wrappers = staged(infer_wrappers(pages))
     size = wrappers.agg(F.sum(F.length("host") + F.length("wrapper"))).first()[0] or 0
-    joined = with_host(pages).join(F.broadcast(wrappers) if size <= MAX_WRAPPER_BYTES else wrappers, "host")
+    joined = _with_small(with_host(pages), wrappers, size, "inner")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots: dict[str, set[str]] = {}
+        templates: dict[str, set[int]] = {}
         for batch in batches:
             texts = []
             for page, wrapper in zip(batch.column(2), batch.column(3).to_pylist()):
-                if wrapper not in slots:
-                    if len(slots) > 10_000:
-                        slots.clear()
-                    slots[wrapper] = article_slots(json.loads(wrapper))
-                texts.append(article_text(page_blocks(page.as_py()), slots[wrapper]))
+                if wrapper not in templates:
+                    if len(templates) > 10_000:
+                        templates.clear()
+                    templates[wrapper] = template_digests(json.loads(wrapper))
+                texts.append(article_text(page_blocks(page.as_py()), templates[wrapper]))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     fields = {f.name: f.dataType.simpleString() for f in pages.schema}

@@ -42,3 +42,12 @@ def test_each_page_has_its_own_layout(spark):
             (3, None, "<main>One site</main>"), (4, "", "<div>Another site</div>")]
     found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert {r.page_id: r.text for r in found.collect()} == {1: "New", 2: "Old", 3: "One site", 4: "Another site"}
+
+
+def test_texts_of_the_template_are_no_article(spark):
+    page = "<div><div>All prices include tax</div><h1>Title %d</h1><p>Story %d</p><p>Call us</p></div>"
+    rows = [(k, f"https://a.example/{k}", page % (k, k)) for k in range(4)] + [(4, "https://a.example/4", "<p>Call us</p>"), (5, "https://a.example/5", "<h1>Other</h1>")]
+    # Copies of one page are no template.
+    rows += [(k, f"https://b.example/{k}", "<h1>Copied</h1><p>Story</p>") for k in range(6, 10)] + [(10, "https://b.example/10", "<p>Own</p>")]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"Title {k}\nStory {k}" for k in range(4)} | {4: "Call us", 5: "Other"} | dict.fromkeys(range(6, 10), "Copied\nStory") | {10: "Own"}
