@@ -15,6 +15,7 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,7 +38,9 @@ INLINE = {
 # White space between words, not a new block.
 SPACES = {"br", "td", "th"}
 MAIN = {"article", "main"}
-BOILERPLATE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "head"}
+# Their ids are mostly made from headings, such as "related-work".
+TITLED = {"h1", "h2", "h3", "h4", "h5", "h6", "section", "p", "li", "dt", "dd"}
+BOILERPLATE = {"nav", "footer", "aside", "menu", "dialog", "button", "head"}
 # Words of a class, id or role that mark what is not the article.
 MARKS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsored", "promo", "banner", "menu", "nav", "navbar", "navigation",
@@ -45,11 +48,32 @@ MARKS = {
     "modal", "newsletter", "subscribe", "signup", "login", "comment", "comments", "respond", "disqus", "share", "sharing", "social", "related",
     "recommended", "complementary", "contentinfo", "search", "reply", "replies", "commentlist", "discussion", "gdpr", "toolbar", "topbar",
 }
+# Words that only say what kind of box a mark names, as in "comments-area".
+BOXES = {
+    "area", "bar", "block", "body", "box", "buttons", "container", "content", "form", "group", "inner", "item", "items", "articles", "links", "list",
+    "posts", "section", "slot", "thread", "title", "unit", "wrap", "wrapper",
+}
 MAX_WRAPPER_BYTES = 64 << 20
 #: Fewer pages than this don't show that a text belongs to the template.
 TEMPLATE_PAGES = 3
 
 
+def _marks(name: str, attributes: str, inside: bool) -> list[str]:
+    """Words of an element's class, role and id that say what it is.
+
+    ``inside`` a main element only whole classes and roles count, for what is there is the article unless it is named as something else.
+    """
+    found: set[str] = set()
+    for m in _NAMED.finditer(attributes):
+        if m[1].lower() == "id" and (inside or name in TITLED):
+            continue
+        for value in (m[2] or m[3] or m[4] or "").split():
+            words = {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", value)}
+            if not inside or words <= MARKS | MAIN | BOXES:
+                found |= words & (MARKS | MAIN)
+    return sorted(found)
+
+
 def page_blocks(page: str) -> list[tuple[str, str]]:
     """(place, text) of each block with text, in page order.
 
@@ -97,8 +121,7 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
         if stack and stack[-1][0] == "p" or stack and name == stack[-1][0] in ("li", "tr", "dt", "dd", "option"):
             stack.pop()
         # The page's own classes say what it has, such as "with-sidebar", not what it is.
-        named = "" if name in ("html", "body") else " ".join(m[2] or m[3] or m[4] or "" for m in _NAMED.finditer(token["rest"]))
-        marks = sorted({w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", named)} & (MARKS | MAIN))
+        marks = [] if name in ("html", "body") or "=" not in token["rest"] else _marks(name, token["rest"], any(_is_main(sign) for _, sign in stack))
         stack.append((name, ".".join([name, *marks])))
     close_block()
     return blocks
@@ -143,6 +166,7 @@ def align(one: list[list], other: list[list]) -> list[list]:
     return compact
 
 
+@lru_cache(1 << 16)
 def _is_boilerplate(place: str) -> bool:
     inside = False
     for sign in place.split("/"):
@@ -153,6 +177,7 @@ def _is_boilerplate(place: str) -> bool:
     return False
 
 
+@lru_cache(1 << 16)
 def _is_main(place: str) -> bool:
     return any(part in MAIN for sign in place.split("/") for part in sign.split("."))
 
@@ -175,14 +200,26 @@ def template_digests(wrapper: list[list]) -> set[int]:
     return {int(token.rpartition("#")[2]) for unit, _, _ in wrapper for token in unit if "#" in token}
 
 
+@lru_cache(1 << 16)
+def _in_form(place: str) -> bool:
+    """Whether a place is in a form that holds no main element around it."""
+    signs = [sign.split(".") for sign in place.split("/")]
+    forms = [k for k, sign in enumerate(signs) if sign[0] == "form"]
+    return bool(forms) and not any(part in MAIN for sign in signs[forms[-1]:] for part in sign)
+
+
 def article_text(blocks: list[tuple[str, str]], template: set[int]) -> str:
     """The article of a page: blocks that nothing marks as something else and that aren't the template's.
 
-    Those in a main element are preferred, if the page has any. A page on
+    Those in a main element are preferred, if the page has any. Of these, forms are left out, unless
+    they hold a main element or most of the text, as where a whole page is one form. A page on
     which all of them are the template's keeps them.
     """
     unmarked = [block for block in blocks if not _is_boilerplate(block[0])]
     unmarked = [block for block in unmarked if _is_main(block[0])] or unmarked
+    outside = [block for block in unmarked if not _in_form(block[0])]
+    if 2 * sum(len(text) for _, text in outside) >= sum(len(text) for _, text in unmarked):
+        unmarked = outside
     varying = [block for block in unmarked if text_digest(*block) not in template] if template else unmarked
     return "\n".join(text for _, text in varying or unmarked)
 

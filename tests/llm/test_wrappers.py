@@ -1,6 +1,6 @@
 """Main texts of made-up pages, and how wrappers grow from pages."""
 
-from hazardgrid.llm.wrappers import align, extract_text, fold, page_blocks
+from hazardgrid.llm.wrappers import align, article_text, extract_text, fold, page_blocks
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="with-sidebar">
 <header><a href="/">Home</a></header><nav><ul><li>One</li><li>Two</li></ul></nav><!-- <p>no</p> -->
@@ -51,3 +51,13 @@ def test_texts_of_the_template_are_no_article(spark):
     rows += [(k, f"https://b.example/{k}", "<h1>Copied</h1><p>Story</p>") for k in range(6, 10)] + [(10, "https://b.example/10", "<p>Own</p>")]
     found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {k: f"Title {k}\nStory {k}" for k in range(4)} | {4: "Call us", 5: "Other"} | dict.fromkeys(range(6, 10), "Copied\nStory") | {10: "Own"}
+
+
+def test_ids_of_headings_and_forms_around_pages():
+    text = lambda page: article_text(page_blocks(page), set())
+    body = '<h2 id="related-work">Related work</h2><section id="discussion"><p>We discuss</p></section><h2 id="search-methods">Search</h2>'
+    assert text(f"<article>{body}<div class='comments-area'>Nice</div><div class=share>Share</div></article>") == "Related work\nWe discuss\nSearch"
+    assert text(f"<div>{body}</div><div id=sidebar>More</div>") == "Related work\nWe discuss\nSearch"
+    assert text("<form id=form1><div id=menu>Home</div><div>The whole page</div><div class=footer>end</div></form>") == "The whole page"
+    assert text("<a>Skip</a><form><article><p>Short text</p><form>Mail</form></article><p>A longer text beside it</p></form>") == "Short text"
+    assert text("<p>A text and</p><form>a search</form>") == "A text and"
