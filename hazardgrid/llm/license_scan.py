@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,23 @@ NOTICES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
 ]
 
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+{0}Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+{1}Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+{2}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT {3} OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_ENDORSE = """
+{}Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.
+"""
+# With numbered and plain lists, and one or several holders.
+BSD = [
+    (name, _BSD.format(one, two, third, holder))
+    for one, two, three in (("1. ", "2. ", "3. "), ("", "", "")) for holder in ("HOLDER", "HOLDERS")
+    for name, third in (("BSD-2-Clause", ""), ("BSD-3-Clause", _ENDORSE.format(three)))
+]
+
 # Whole licences short enough to be written out, as published.
 LICENCES = [
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
@@ -53,17 +72,65 @@ SPELLINGS = [
     ("copyright owner", "copyright holder"), ("copyright owners", "copyright holders"), ("https", "http"),
 ]
 
+# Titles above licences whose text doesn't contain its name.
+_TITLE = (
+    r"(?i)\A(?:\W*(?:the )?(?:(?:mit|isc|zlib|expat|x11|0bsd|(?:(?:new|modified|revised|simplified|[023][- ]clause) )?bsd(?:[- ](?:[023]|zero|two|three)[- ]clause)?) )?"
+    r"licen[cs]e(?: \([\w -]+\))?[^\w\n]*\n)+(?=\W*\w)")
+# A line that states a copyright, by its year, sign or holder, not one of a licence's text that happens to begin with the word.
+_COPYRIGHT = (
+    r"(?m)^\W*(?:(?i:copyright)\b(?=[^\n]*(?:\([cC]\)|©|\b(?:19|20)\d\d\b))|Copyright:? +(?:by +|the +)?[\p{Lu}<\[{]"
+    r"|\([cC]\) *(?:(?i:copyright)\b|[<\[]?(?:19|20)\d\d\b)|©|(?i:all rights reserved)\W*$)[^\n]*$")
+#: Letters of a paragraph by which it is taken for the start of a licence.
+OPENING = 12
+
 #: Longest text of a catalogue entry; the catalogue goes to every task.
 MAX_CATALOGUE_BYTES = 32 << 20
 
 
 def canonical(text: Column) -> Column:
-    """Lower-case words between single spaces, without copyright lines and with one spelling for each term."""
-    kept = F.regexp_replace(text, r"(?im)^\W*(copyright\b|\(c\)|©)[^\n]*$", "")
+    """Lower-case words between single spaces, without a title and copyright lines and with one spelling for each term."""
+    kept = F.regexp_replace(F.regexp_replace(text, _COPYRIGHT, ""), _TITLE, "")
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(kept), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for spelling, term in SPELLINGS:
         words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {term} "))
-    return F.trim(words)
+    return F.trim(F.regexp_replace(words, " neither the names? of .{1,100}? nor the names of ", " neither the name of the copyright holder nor the names of "))
+
+
+def _paragraphs(text: Column) -> Column:
+    return F.split(text, r"\n[^\S\n]*\n\s*")
+
+
+def long_licences() -> list[tuple[str, str]]:
+    """Licences kept as published, whole, without the advice after their terms, and from the preamble on (the lines above name changing addresses)."""
+    found = []
+    for file in sorted((files(__package__) / "licences").iterdir(), key=lambda f: f.name):
+        text = file.read_text("utf-8")
+        name, end = file.name.removesuffix(".txt"), "END OF TERMS AND CONDITIONS"
+        terms = text[:text.index(end) + len(end)] if end in text else text
+        forms = {text, terms, terms.removesuffix(end)}
+        found += [(name, form) for form in sorted(forms | {form[form.index("Preamble"):] for form in forms if "Preamble" in form})]
+    return found
+
+
+def _runs(docs: DataFrame, catalogue: DataFrame, known: DataFrame, small: bool) -> DataFrame:
+    """Licences that are several paragraphs of a longer document, the longest at each start."""
+    texts = catalogue.select("license", canonical(F.col("text")).alias("form"), F.filter(F.transform(_paragraphs(F.col("text")), canonical), lambda p: p != "")[0].alias("first"))
+    entry = F.struct(F.length("form").alias("chars"), F.sha2("form", 256).alias("digest"), "license")
+    starts = texts.where("form != '' and first is not null").groupBy(F.substring("first", 1, OPENING).alias("opening")).agg(F.collect_set(entry).alias("texts"))
+    openings = [r.opening for r in starts.select("opening").collect()]
+    opening = lambda form: F.substring(form, 1, OPENING)
+
+    forms = docs.select("doc_id", "text", F.transform(_paragraphs(F.col("text")), canonical).alias("forms")).where(F.size(_paragraphs(F.col("text"))) > 1)
+    at = F.filter(F.sequence(F.lit(0), F.size("forms") - 1), lambda k: opening(F.get("forms", k)).isin(openings))
+    begun = forms.select("doc_id", "text", "forms", F.explode_outer(at).alias("position")).where("position is not null")
+    rest = F.array_join(F.filter(F.slice("forms", F.col("position") + 1, F.size("forms")), lambda p: p != ""), "\n")
+    begun = begun.select("doc_id", "position", F.sha2(canonical(F.col("text")), 256).alias("digest"), opening(F.get("forms", "position")).alias("opening"), rest.alias("rest"))
+    # The run ends with a paragraph and has more than one.
+    part = lambda t: F.substring(F.col("rest"), F.lit(1), t["chars"])
+    whole = lambda t: (F.substring(F.col("rest"), t["chars"] + 1, F.lit(1)).isin("", "\n") & part(t).contains("\n")
+                       & (F.sha2(F.translate(part(t), "\n", " "), 256) == t["digest"]))
+    found = begun.join(known, "digest", "left_anti").join(F.broadcast(starts) if small else starts, "opening").select("doc_id", "position", F.array_max(F.filter("texts", whole)).alias("best"))
+    return found.where("best is not null").select("doc_id", "best.license", F.lit("paragraphs").alias("unit"), "position", "best.digest")
 
 
 def known_digests(texts: DataFrame) -> DataFrame:
@@ -75,8 +142,9 @@ def known_digests(texts: DataFrame) -> DataFrame:
 def license_matches(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Each place of ``docs`` whose entire text is a known licence or notice.
 
-    Compared are whole documents, paragraphs (between blank lines) and lines.
-    Returns ``doc_id``, ``license``, ``unit`` (document, paragraph or line),
+    Compared are whole documents, paragraphs (between blank lines), runs of
+    paragraphs in longer documents, and lines.
+    Returns ``doc_id``, ``license``, ``unit`` (document, paragraph, paragraphs or line),
     ``position`` (of the unit in the document, from 0) and the canonical
     ``digest``. A document that is one line is compared once. Null and empty texts match nothing; repeated
     rows match each for itself. ``catalogue`` (``license``, ``text``) replaces the
@@ -84,12 +152,14 @@ def license_matches(docs: DataFrame, catalogue: DataFrame | None = None) -> Data
     """
     spark = docs.sparkSession
     if catalogue is None:
-        catalogue = spark.createDataFrame(NOTICES + LICENCES, "license string, text string")
+        catalogue = spark.createDataFrame(NOTICES + LICENCES + BSD + long_licences(), "license string, text string")
     known = known_digests(catalogue)
-    if (catalogue.agg(F.sum(F.length("license") + 64)).first()[0] or 0) <= MAX_CATALOGUE_BYTES:
+    small = (catalogue.agg(F.sum(F.length("license") + 64)).first()[0] or 0) <= MAX_CATALOGUE_BYTES
+    if small:
         known = F.broadcast(known)
 
-    paragraphs = F.split("text", r"\n[^\S\n]*\n\s*")
+    docs = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
+    paragraphs = _paragraphs(F.col("text"))
     lines = F.split("text", "\n")
     unit = lambda name: lambda text, at: F.struct(F.lit(name).alias("unit"), at.alias("position"), text.alias("part"))
     units = F.concat(
@@ -97,6 +167,7 @@ def license_matches(docs: DataFrame, catalogue: DataFrame | None = None) -> Data
         F.when(F.size(paragraphs) > 1, F.transform(paragraphs, unit("paragraph"))).otherwise(F.array()),
         F.when(F.size(lines) > 1, F.transform(lines, unit("line"))).otherwise(F.array()),
     )
-    parts = docs.select(F.col("doc_id").cast("long"), F.col("text")).where("text is not null").select("doc_id", F.inline(units))
+    parts = docs.select("doc_id", F.inline(units))
     digests = parts.select("doc_id", "unit", "position", F.sha2(canonical(F.col("part")), 256).alias("digest"))
-    return digests.join(known, "digest").select("doc_id", "license", "unit", "position", "digest")
+    found = digests.join(known, "digest").select("doc_id", "license", "unit", "position", "digest")
+    return found.unionByName(_runs(docs, catalogue, known, small))

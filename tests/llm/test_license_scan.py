@@ -1,6 +1,9 @@
 """Licence texts under other spellings, line breaks and copyright lines; near misses don't match."""
 
-from hazardgrid.llm.license_scan import LICENCES, license_matches
+import textwrap
+from importlib.resources import files
+
+from hazardgrid.llm.license_scan import BSD, LICENCES, license_matches
 
 
 def found(docs, **options):
@@ -21,3 +24,20 @@ def test_own_catalogue(spark, make_docs):
     catalogue = spark.createDataFrame([("House", "Use it at home."), ("House", "use it, at HOME"), ("Null", None)], "license string, text string")
     assert found(make_docs((1, "Use it at home!"), (2, None)), catalogue=catalogue) == [(1, "House", "document", 0)]
     assert found(make_docs((1, "Use it at home!")), catalogue=catalogue.limit(0)) == []
+
+
+def test_files_as_published(make_docs):
+    wrap = lambda text, width: "\n\n".join(textwrap.fill(p, width) for p in text.split("\n") if p)
+    mit, isc = (wrap(dict(LICENCES)[name], 78) for name in ("MIT", "ISC"))
+    # One line of this wrapping begins with "copyright notice and this permission notice".
+    isc = isc.replace("above copyright", "above\ncopyright")
+    bsd = wrap(dict(BSD)["BSD-3-Clause"], 79).replace("the copyright holder nor", "Some Company nor")
+    published = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in (files("hazardgrid.llm") / "licences").iterdir()}
+    assert len(published) == 6
+    docs = [
+        ("MIT", f"MIT License\n\nCopyright (c) 2020 Somebody\n\n{mit}\n"), ("ISC", f"ISC License\n\nCopyright (c) 2020, Somebody\n\n{isc}"),
+        ("BSD-3-Clause", f"BSD 3-Clause License\n\nCopyright (c) 2020, Somebody\nAll rights reserved.\n\n{bsd}"), *sorted(published.items())]
+    rows = [(k, text) for k, (_, text) in enumerate(docs)] + [(50 + k, f"A tool.\n\n{text}\n\nThe end.") for k, (_, text) in enumerate(docs)]
+    got = found(make_docs(*rows))
+    assert [(k, name) for k, name, unit, _ in got if unit == "document"] == [(k, name) for k, (name, _) in enumerate(docs)]
+    assert {(k - 50, name) for k, name, unit, _ in got if unit == "paragraphs"} == {(k, name) for k, (name, _) in enumerate(docs)}
