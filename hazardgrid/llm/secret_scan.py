@@ -18,7 +18,12 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 #: Candidates for the structural checks.
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{16,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)")
-ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
+ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----((?:[^-]|-(?!----))+)-----END \1PRIVATE KEY-----")
+#: What separates the lines of armour in JSON and source texts, and the header lines of encrypted keys.
+ESCAPED_BREAK = re.compile(r"\\+[rn]")
+JOINT = re.compile(r"""["']\s*+(?:[+.,]\s*+)?["']""")
+ARMOUR_HEADER = re.compile(r"(?m)^[^\w\n]*+[A-Za-z][A-Za-z0-9-]*+:.*$")
+ENCRYPTED = re.compile(r"DEK-Info:\s*[A-Za-z0-9-]+,\s*[0-9A-Fa-f]+")
 BASE64 = re.compile(r"[A-Za-z0-9+/]{40,}={0,2}")
 HEX_BYTES = re.compile(r"(?a)\b(?:[0-9A-Fa-f]{2}){32,}\b")
 
@@ -83,13 +88,23 @@ def _decoded(text: str) -> bytes:
         return b""
 
 
+def is_armoured_key(body: str) -> bool:
+    """Whether the text between the armour lines is a private key, also if it is quoted with escaped line breaks.
+
+    The content of a key encrypted as a whole has no structure; its header names the cipher.
+    """
+    lines = JOINT.sub("", ESCAPED_BREAK.sub("\n", body))
+    data = _decoded(re.sub(r"""["'\\]""", "", ARMOUR_HEADER.sub("", lines)))
+    return bool(data) and (ENCRYPTED.search(lines) is not None or is_private_key(data))
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) in code points, by start and then by the order of ``KINDS``."""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     found += [("signed_token", *m.span()) for m in SIGNED.finditer(text) if is_signed_token(m[1])] if "." in text else []
-    keys = {m.span() for m in ARMOUR.finditer(text) if is_private_key(_decoded(m[2]))} if "-----BEGIN" in text else set()
+    keys = {m.span() for m in ARMOUR.finditer(text) if is_armoured_key(m[2])} if "-----BEGIN" in text else set()
     inside = lambda m: any(a <= m.start() and m.end() <= b for a, b in keys)
     keys |= {m.span() for m in BASE64.finditer(text) if not inside(m) and is_private_key(_decoded(m[0]))}
     keys |= {m.span() for m in HEX_BYTES.finditer(text) if is_private_key(bytes.fromhex(m[0]))}
