@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words looked at (1) and ignored (0). Among 15 aligned words with any two replaced, one of the masks fits somewhere.
-MASKS = ("1010101111", "11000101111", "1101111001")
+#: Words looked at (1) and ignored (0). Among 15 aligned words with any three replaced, one of the masks fits somewhere.
+MASKS = ("10100100111", "1110111", "11101000011")
 #: An overlap is this many aligned words of which at least ``MIN_EQUAL`` are equal.
 OVERLAP_WORDS = 15
 MIN_EQUAL = 12
@@ -27,6 +27,11 @@ def _seeds(array: Column, at: Column) -> Column:
     return F.array(*hashes)
 
 
+def _whole(array: Column, at: Column, size: int) -> Column:
+    """The hash of all words of a short item."""
+    return F.xxhash64(F.lit(-size), *[F.get(array, at + k) for k in range(size)])
+
+
 def _best_overlap(item: Column, doc: Column, seed: Column, shift: Column) -> Column:
     """(equal words, start in the item) of the best window of ``OVERLAP_WORDS`` item words around a seed."""
     width = F.least(F.lit(OVERLAP_WORDS), F.size(item))
@@ -43,23 +48,27 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     of the document in which overlaps lie, in words) and ``equal_words`` (of the best window of 15). Every
     position of every text is hashed under each mask and joined to the hashes
     of the benchmark; around a hit, the aligned words are compared. Items of
-    fewer than 12 words say too little to tell and are not searched for. Null texts hold nothing. Repeated rows
+    fewer than 12 words are found where all their words stand in a row. Null texts hold nothing. Repeated rows
     are reported once per ``doc_id``.
     """
-    items = benchmark.select("item_id", words(F.col("text")).alias("item")).where(F.size("item") >= MIN_EQUAL).distinct()
+    items = benchmark.select("item_id", words(F.col("text")).alias("item")).where(F.size("item") > 0).distinct()
     items = items.withColumn("key", F.xxhash64("item_id", "item"))
+    short = sorted(r.n for r in items.where(F.size("item") < MIN_EQUAL).select(F.size("item").alias("n")).distinct().collect())
     blocks = -(-(items.agg(F.sum(F.size("item"))).first()[0] or 0) // BLOCK_WORDS) or 1
 
-    texts = docs.select(F.col("doc_id").cast("long"), words(F.col("text")).alias("doc")).where(F.size("doc") >= MIN_EQUAL)
+    texts = docs.select(F.col("doc_id").cast("long"), words(F.col("text")).alias("doc")).where(F.size("doc") > 0)
     places = texts.select("doc_id", "doc", F.posexplode("doc").alias("at", "_word"))
-    probes = places.select("doc_id", "doc", "at", F.explode(_seeds(F.col("doc"), F.col("at"))).alias("seed"))
+    probes = places.select("doc_id", "doc", "at", F.explode(F.concat(_seeds(F.col("doc"), F.col("at")), *[F.array(_whole(F.col("doc"), F.col("at"), n)) for n in short])).alias("seed"))
 
     def search(block: int) -> DataFrame:
         # At most about BLOCK_WORDS words, or one item.
         part = items.where(F.pmod("key", F.lit(blocks)) == block)
         starts = part.select("key", "item", F.posexplode("item").alias("item_at", "_word"))
-        seeds = starts.where(F.col("item_at") <= F.size("item") - min(map(len, MASKS))).select(
-            "key", "item_at", F.explode(_seeds(F.col("item"), F.col("item_at"))).alias("seed"))
+        long = starts.where((F.size("item") >= MIN_EQUAL) & (F.col("item_at") <= F.size("item") - min(map(len, MASKS))))
+        seeds = long.select("key", "item_at", F.explode(_seeds(F.col("item"), F.col("item_at"))).alias("seed"))
+        for n in short:
+            exact = starts.where((F.size("item") == n) & (F.col("item_at") == 0))
+            seeds = seeds.unionByName(exact.select("key", "item_at", _whole(F.col("item"), F.col("item_at"), n).alias("seed")))
         hits = probes.join(F.broadcast(seeds), "seed").join(F.broadcast(part), "key")
         best = _best_overlap(F.col("item"), F.col("doc"), F.col("item_at"), F.col("at") - F.col("item_at"))
         found = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), F.size("item").alias("n"), best.alias("best"))

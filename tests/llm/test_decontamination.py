@@ -2,8 +2,9 @@
 
 import random
 import re
+from itertools import combinations
 
-from hazardgrid.llm.decontamination import benchmark_overlaps
+from hazardgrid.llm.decontamination import MASKS, benchmark_overlaps
 
 
 def overlaps(text, item):
@@ -13,7 +14,7 @@ def overlaps(text, item):
         return False
     for shift in range(-len(item), len(doc) + 1):
         equal = [0 <= k + shift < len(doc) and doc[k + shift] == w for k, w in enumerate(item)]
-        if max(sum(equal[k:k + width]) for k in range(len(item) - width + 1)) >= 13:
+        if max(sum(equal[k:k + width]) for k in range(len(item) - width + 1)) >= 12:
             return True
     return False
 
@@ -41,6 +42,17 @@ def test_substitutions(spark, make_docs, odd_rows):
     assert benchmark_overlaps(make_docs(*rows), spark.createDataFrame(items, "item_id int, text string").limit(0)).count() == 0
 
 
+def test_any_three_of_fifteen_words_replaced():
+    for replaced in combinations(range(15), 3):
+        assert any(all(mask[k - at] == "0" for k in replaced if at <= k < at + len(mask)) for mask in MASKS for at in range(16 - len(mask)))
+
+
+def test_short_items_are_found_whole(spark, make_docs):
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Name it")], "item_id int, text string")
+    docs = make_docs((1, "Quiz: what is the capital of france"), (2, "What is the capital of Spain?"), (3, "name it"), (4, "name"))
+    assert sorted(tuple(r) for r in benchmark_overlaps(docs, items).collect()) == [(1, 1, 1, 7, 6), (3, 2, 0, 2, 2)]
+
+
 def test_place(spark, make_docs):
     item = " ".join(f"q{k}" for k in range(20))
     rows = benchmark_overlaps(make_docs((1, f"a b c {item} d e"), (1, f"a b c {item} d e")), spark.createDataFrame([(9, item)], "item_id int, text string")).collect()
