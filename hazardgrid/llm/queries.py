@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .archives import new_archive_folder, read_archives, write_archives
 from .decontamination import benchmark_overlaps
 from .license_scan import license_matches
+from .manifest import folded, manifest, row_digest, witness_digest
 from .packing import packed_sequences
+from .phrases import collocations
 from .quality_rules import quality_verdicts
 from .secret_scan import KINDS, PATTERN_KINDS, secret_spans
 from .simhash import near_duplicate_classes
@@ -94,3 +97,35 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and the verdict for every document, its host's included."""
     return quality_verdicts(_table(spark, data_dir, "documents"))
+
+
+def _tampered(doc_id: Column) -> Column:
+    """One of seven rows, by a checksum of its id."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 7 == 0
+
+
+def manifest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of all documents, and whether each row, some of them with a changed length, still leads to its root."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = [*fields[:3], F.col("n_chars") + 1, fields[4]]
+    leaves = _table(spark, data_dir, "documents").select(
+        "doc_id", "lang", row_digest(*fields).alias("leaf"), F.when(_tampered(F.col("doc_id")), row_digest(*changed)).alias("changed"))
+    proved = manifest(leaves, "lang", "doc_id").withColumn("folded_root", folded(F.coalesce("changed", "leaf"), F.col("witness")))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", witness_digest(F.col("witness")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def archive_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, read them back, and list what each record holds."""
+    def page(uri: str) -> Column:
+        return F.regexp_extract(uri, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+
+    archives = write_archives(_table(spark, data_dir, "pages"), new_archive_folder(spark))
+    return read_archives(archives).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "problem")
+
+
+def phrase_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collocations of each language of the documents."""
+    return collocations(_table(spark, data_dir, "documents"))

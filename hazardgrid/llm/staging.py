@@ -35,3 +35,9 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     rejected = staged(ids.select("doc_id").where("doc_id is not null").distinct())
     small = rejected.count() <= BROADCAST_IDS
     return docs.join(F.broadcast(rejected) if small else rejected, "doc_id", "left_anti").select(docs.columns)
+
+
+def lookup(df: DataFrame, most: int = BROADCAST_IDS) -> DataFrame:
+    """``df`` written once, for a join: sent to every task if it has at most ``most`` rows, else joined by its keys."""
+    written = staged(df)
+    return F.broadcast(written) if written.count() <= most else written
