@@ -6,17 +6,21 @@ together in sorted order. Suffixes are routed to tasks by ranges of their
 leading words. There a three-way quicksort splits pointers to suffixes by one word
 after another: suffixes that equal the pivot share a phrase, and their number is
 its count. Parts too small to hold a frequent phrase are abandoned unsorted.
+
+Most suffixes start with a rare pair of words. A first pass counts pairs by their hashes, and these
+suffixes are cut to their first word before they are routed.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import quote_from_bytes, unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +37,9 @@ NO_LANG = "und"
 
 #: Text whose equal suffixes are merged before they are routed; a task holds about fifteen times as much.
 MERGED_BYTES = 16 << 20
+#: Bits, as a power of two, of the set that says which pairs of words may be frequent: 16 MB in each task. A fuller set
+#: lets more rare pairs through, which costs time but changes no count.
+PAIR_BITS = 27
 #: Suffixes that one task sorts, about 150 MB of them.
 TASK_SUFFIXES = 1_000_000
 #: Parts that the phrases of a language are ranked in before the last ranking.
@@ -44,6 +51,7 @@ _ENDS = b".,;:!?\n\x0b\x0c\r"
 _GAP, _NULL = b"\x00", b"\xff"
 _LETTERS = bytes.maketrans(_ENDS + bytes(range(65, 91)) + _GAP, b"." * len(_ENDS) + bytes(range(97, 123)) + _NULL)
 
+_PAIR = pa.schema([("pair", pa.int64()), ("n", pa.int64())])
 _SUFFIX = pa.schema([("suffix", pa.binary()), ("n", pa.int64())])
 _PHRASE = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 
@@ -57,21 +65,41 @@ def _parts(text: bytes, size: int) -> Iterator[bytes]:
         start = end
 
 
-def suffixes(lang: str, text: bytes, words: int = MAX_WORDS) -> pa.RecordBatch:
-    """The different suffixes of a text that ``_parts`` made, in order, and how often each occurs."""
+def _words(text: bytes, words: int) -> tuple[np.ndarray, pa.Array, int]:
+    """Word numbers of a text that ``_parts`` made, with ``words`` ends of pieces after it; the words in order; the number of an end."""
     tokens = pa.array(text.replace(b".", b" . ").split() + [b"."] * words, pa.binary()).dictionary_encode()
     by_name = pc.sort_indices(tokens.dictionary)
-    names = tokens.dictionary.take(by_name)
-    code = np.empty(len(names), np.int64)
-    code[by_name.to_numpy()] = np.arange(len(names))
-    stop = code[tokens.dictionary.index(b".").as_py()]
-    at = code[tokens.indices.to_numpy()]
+    number = np.empty(len(by_name), np.int64)
+    number[by_name.to_numpy()] = np.arange(len(by_name))
+    return number[tokens.indices.to_numpy()], tokens.dictionary.take(by_name), int(number[tokens.dictionary.index(b".").as_py()])
+
+
+def _pair_keys(lang: str, names: pa.Array, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each pair of words in its language."""
+    seed = xxhash.xxh32_intdigest(lang.encode())
+    hashes = np.array([xxhash.xxh3_64_intdigest(name, seed) for name in names.to_pylist()], np.uint64)
+    return hashes[first] * np.uint64(0x9E3779B97F4A7C15) + hashes[second]
+
+
+def pairs(lang: str, text: bytes) -> pa.RecordBatch:
+    """The different pairs of neighbouring words in a text that ``_parts`` made, by their hashes, and how often each occurs."""
+    at, names, end = _words(text, 2)
+    inside = (at[:-1] != end) & (at[1:] != end)
+    keys, n = np.unique(_pair_keys(lang, names, at[:-1][inside], at[1:][inside]), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n, pa.int64())], schema=_PAIR)
+
+
+def suffixes(lang: str, text: bytes, words: int, may_be_frequent: np.ndarray) -> pa.RecordBatch:
+    """The different suffixes of a text that ``_parts`` made, in order, and how often each occurs."""
+    at, names, end = _words(text, words)
+    starts = np.flatnonzero(at[:len(at) - words] != end)
+    slots = _pair_keys(lang, names, at[starts], at[starts + 1]) >> np.uint64(64 - PAIR_BITS)
+    paired = (may_be_frequent[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-    starts = np.flatnonzero(at[:len(at) - words] != stop)
     inside, order, columns = np.ones(len(starts), bool), np.zeros(len(starts), np.int64), []
     for k in range(words):
         word = at[starts + k]
-        inside = inside & (word != stop)
+        inside = inside & (word != end) & (paired if k else True)
         columns.append(np.where(inside, word, -1))
         # Suffixes that are equal up to here have equal numbers, in the order of their words.
         order = np.unique(order * (len(names) + 1) + columns[-1] + 1, return_inverse=True)[1]
@@ -125,22 +153,37 @@ def _rare_prefixes(codes: np.ndarray, n: np.ndarray, edges: set[int], least: int
                 yield edge, depth + 1, count
 
 
+def _frequent_pairs(counted: DataFrame, least: int) -> np.ndarray:
+    """A set of bits that holds the upper bits of every frequent pair's hash; its size is fixed."""
+    slot = F.shiftrightunsigned("pair", 64 - PAIR_BITS)
+    often = counted.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    filled = often.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(1 << PAIR_BITS - 6, np.uint64)
+    bits[filled["at"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
 def phrase_counts(docs: DataFrame, words: int = MAX_WORDS, least: int = MIN_COUNT, merged_bytes: int = MERGED_BYTES, task_suffixes: int = TASK_SUFFIXES) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` of every phrase of up to ``words`` words that occurs ``least`` times or more.
 
     The empty phrase has the number of words of its language.
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, held = defaultdict(list), 0
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                for part in _parts(text.as_py(), merged_bytes):
-                    texts[lang].append(part)
-                    held += len(part)
-                    if held >= merged_bytes:
-                        yield from (suffixes(name, b".".join(parts), words) for name, parts in texts.items())
-                        texts, held = defaultdict(list), 0
-        yield from (suffixes(name, b".".join(parts), words) for name, parts in texts.items())
+    def merged(count: Callable[[str, bytes], pa.RecordBatch]) -> Callable:
+        """Apply ``count`` to the texts of a task, ``merged_bytes`` of them at a time."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            texts, held = defaultdict(list), 0
+            for batch in batches:
+                for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    for part in _parts(text.as_py(), merged_bytes):
+                        texts[lang].append(part)
+                        held += len(part)
+                        if held >= merged_bytes:
+                            yield from (count(name, b".".join(parts)) for name, parts in texts.items())
+                            texts, held = defaultdict(list), 0
+            yield from (count(name, b".".join(parts)) for name, parts in texts.items())
+
+        return run
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches, _SUFFIX).combine_chunks()
@@ -159,7 +202,8 @@ def phrase_counts(docs: DataFrame, words: int = MAX_WORDS, least: int = MIN_COUN
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*batch), _PHRASE.types)], schema=_PHRASE)
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANG)).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    routed = staged(texts.mapInArrow(cut, "suffix binary, n long"))
+    frequent = _frequent_pairs(texts.mapInArrow(merged(pairs), "pair long, n long"), least)
+    routed = staged(texts.mapInArrow(merged(lambda lang, text: suffixes(lang, text, words, frequent)), "suffix binary, n long"))
     tasks = routed.count() // task_suffixes + 1
     found = routed.repartitionByRange(tasks, "suffix").mapInArrow(count, "lang string, phrase string, n long")
     return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
