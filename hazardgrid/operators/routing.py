@@ -21,11 +21,13 @@ NEARBY_LIMIT = 20
 HAZARD_STRUCT = "struct<source_id:string,type:string,severity:int,description:string,distance_m:double>"
 
 
+#: What a match tells of its hazard, besides its severity.
+HAZARD_DETAILS = ("source_id", "type", "description")
+
+
 def hazard_points(hazards: DataFrame) -> DataFrame:
-    """The columns of hazard rows that the corridor joins carry."""
-    return hazards.select(
-        F.col("id").alias("hazard_id"), "source_id", "type", "severity", "description", "longitude", "latitude"
-    )
+    """The columns of hazard rows that distance joins carry; the others are attached to the matches."""
+    return hazards.select(F.col("id").alias("hazard_id"), "severity", "longitude", "latitude")
 
 
 def route_hazards(
@@ -36,38 +38,37 @@ def route_hazards(
     min_severity: str | int | None = "min_severity",
     cell_m: float = 50.0,
     carry: list[str] | None = None,
-    condition=None,
+    details: tuple[str, ...] = HAZARD_DETAILS,
 ) -> DataFrame:
     """Live hazards within each route's buffer, one row per (route, hazard).
 
     ``buffer`` and ``min_severity`` are column names of ``routes`` or
     constants. ``distance_m`` is the least planar distance to the polyline,
-    rounded half-up to 0.1 m.
+    rounded half-up to 0.1 m. Ids, severities and distances are matched first;
+    the columns ``details`` of hazards and ``carry`` of routes are joined to the matches
+    only, and not at all where a caller asks for none.
     """
-    line_carry = list(carry or [])
-    if isinstance(min_severity, str):
-        line_carry.append(min_severity)
-        floor = F.col("severity") >= F.col(min_severity)
-        condition = floor if condition is None else condition & floor
-    elif min_severity is not None:
-        floor = F.col("severity") >= F.lit(int(min_severity))
-        condition = floor if condition is None else condition & floor
-    pairs = lines_points_within(
+    floor = None
+    if min_severity is not None:
+        floor = F.col("severity") >= (F.col(min_severity) if isinstance(min_severity, str) else F.lit(int(min_severity)))
+    matches = lines_points_within(
         routes,
         hazard_points(live_hazards),
         line_keys=[key],
         point_keys=["hazard_id"],
         radius=buffer,
         cell_m=cell_m,
-        condition=condition,
-        line_carry=line_carry,
-        point_carry=["source_id", "type", "severity", "description"],
+        condition=floor,
+        line_carry=[min_severity] if isinstance(min_severity, str) else [],
+        point_carry=["severity"],
     )
+    if details:
+        matches = matches.join(live_hazards.select(F.col("id").alias("hazard_id"), *details), "hazard_id")
+    if carry:
+        matches = matches.join(routes.select(key, *carry), key)
     extra = ([buffer] if isinstance(buffer, str) else []) + list(carry or [])
-    return pairs.select(
-        key, "hazard_id", "source_id", "type", "severity", "description",
-        round_half_up(F.col("distance"), 1).alias("distance_m"), *extra,
-    )
+    return matches.select(
+        key, "hazard_id", *details[:2], "severity", *details[2:], round_half_up(F.col("distance"), 1).alias("distance_m"), *extra)
 
 
 def score_routes(routes: DataFrame, matches: DataFrame, key: str = "request_id", buffer: str | float = "buffer_meters") -> DataFrame:
@@ -160,7 +161,7 @@ def rank_alternatives(alternatives: DataFrame, live_hazards: DataFrame, trips: D
     the error 'No routes found'.
     """
     alts = alternatives.withColumn("alt_key", F.struct("trip_id", "alt_index"))
-    matches = route_hazards(alts, live_hazards, key="alt_key", buffer=ROUTE_BUFFER_M, min_severity=1, cell_m=cell_m)
+    matches = route_hazards(alts, live_hazards, key="alt_key", buffer=ROUTE_BUFFER_M, min_severity=1, cell_m=cell_m, details=())
     scores = score_routes(alts, matches, key="alt_key", buffer=ROUTE_BUFFER_M)
     w = Window.partitionBy("trip_id").orderBy("risk_score", "alt_index")
     ranked = (
@@ -201,14 +202,11 @@ def nearby(
     """
     pairs = points_points_within(
         query_points, hazard_points(live_hazards), [key], ["hazard_id"], radius, cell_m=cell_m,
-        point_carry=["source_id", "type", "severity"],
+        point_carry=["severity"],
     )
     w = Window.partitionBy(key).orderBy("distance", "hazard_id")
-    return (
-        pairs.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= limit)
-        .select(
-            key, F.col("rank").cast("int").alias("rank"), "hazard_id", "source_id", "type", "severity",
-            round_half_up(F.col("distance"), 1).alias("distance_m"),
-        )
+    nearest = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
+    return nearest.join(live_hazards.select(F.col("id").alias("hazard_id"), "source_id", "type"), "hazard_id").select(
+        key, F.col("rank").cast("int").alias("rank"), "hazard_id", "source_id", "type", "severity",
+        round_half_up(F.col("distance"), 1).alias("distance_m"),
     )

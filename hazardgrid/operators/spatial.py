@@ -7,7 +7,7 @@ point) is expanded to every cell its bounding box, grown by the radius,
 touches. The equi-join on the cell key then yields a superset of the pairs
 within the radius, which an exact distance test trims.
 
-The join is a shuffled hash join on the cell, building on the point side.
+The join sorts and merges on the cell, so busy cells can spill.
 It is never broadcast from a static estimate: the probing side is an
 explosion of its input (many cells per segment), which Spark's size estimate
 does not multiply, so a broadcast chosen before running could hold a table
@@ -31,6 +31,9 @@ from pyspark.sql import functions as F
 from ..functions.geo import point_segment_distance, with_xy
 from ..functions.parse import with_computed_once
 
+#: Centres of an anti join whose cells are sent to every task; nine cells each, about 1 KB.
+BROADCAST_CENTRES = 50_000
+
 CELL_SHIFT = 4294967296  # 2**32: cell key = cx * 2**32 + cy, unique for int cell indices
 
 
@@ -241,7 +244,9 @@ def anti_within(
     """Rows of ``rows`` with no centre within ``radius`` (repeats and columns kept).
 
     A left anti join on the cell key with the exact distance as its residual
-    condition, so no pairs are materialised.
+    condition, so no pairs are materialised. The centres are counted first: up to
+    ``BROADCAST_CENTRES`` of them go to every task, so that ``rows`` stay where they are;
+    beyond, both sides are joined by cell.
     """
     cell_m = float(cell_m or radius)
     centre_pts = with_xy(
@@ -253,6 +258,8 @@ def anti_within(
     centre_cells = explode_box_cells(
         centre_pts, F.col("_sx") - radius, F.col("_sy") - radius, F.col("_sx") + radius, F.col("_sy") + radius, cell_m
     )
+    if centres.count() <= BROADCAST_CENTRES:
+        centre_cells = F.broadcast(centre_cells)
     probe = with_xy(rows, rows_lonlat[0], rows_lonlat[1], "_rx", "_ry").withColumn(
         "_rcell", point_cell(F.col("_rx"), F.col("_ry"), cell_m)
     )

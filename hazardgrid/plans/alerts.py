@@ -288,7 +288,8 @@ def subscriber_exposure(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
         ).alias("alertable_routes"),
     )
     routes = with_wkt_route(subs.select("id", "user_id", "route_wkt")).where(F.col("route").isNotNull()).drop("route_wkt")
-    matches = route_hazards(routes, live_hazards(spark, data_dir, as_of), key="id", buffer=A.ALERT_BUFFER_M, min_severity=1, carry=["user_id"])
+    matches = route_hazards(
+        routes, live_hazards(spark, data_dir, as_of), key="id", buffer=A.ALERT_BUFFER_M, min_severity=1, carry=["user_id"], details=("source_id",))
     scores = score_routes(routes, matches, key="id", buffer=A.ALERT_BUFFER_M).join(routes.select("id", "user_id"), "id")
     best = scores.groupBy("user_id").agg(F.max("risk_score").alias("max_risk_score"))
     exposed = matches.groupBy("user_id").agg(F.countDistinct("source_id").alias("exposed_hazards"))

@@ -57,7 +57,8 @@ def commit_with_report(
     The counts are collected by ``observe`` during the write itself, so they
     cost no extra pass; ``keep`` filters rows after they are counted (a purge).
     ``extra`` adds counts that need a query of their own. A replayed run reuses
-    the committed version and its stored counts.
+    the committed version and its stored counts. If a run stopped between its version
+    and its report, the replay counts the rows again.
     """
     import uuid
 
@@ -71,9 +72,9 @@ def commit_with_report(
         observed = observed.where(keep)
     observed = observed.drop(*drop)
     committed, wrote = commit_version(spark, observed, table_name, key, root)
-    if wrote:
-        report = obs.get | (extra() if extra else {})
-        write_report(spark, table_name, key, report, root)
-    else:
-        report = read_report(spark, table_name, key, root) or {}
+    report = None if wrote else read_report(spark, table_name, key, root)
+    if report is None:
+        if not wrote:
+            observed.write.format("noop").mode("overwrite").save()
+        report = write_report(spark, table_name, key, obs.get | (extra() if extra else {}), root)
     return committed, report

@@ -194,17 +194,19 @@ def school_zone_hazard_job(spark: SparkSession, data_dir: str, as_of: str = DEFA
     batch = school_zone_hazards(spark, data_dir, as_of)
     merged = M.upsert_hazards(current, batch, as_of)
     removed = H.purge_condition(as_of, "school_offpeak")
-    period = spark.range(1).select(peak_period_expr(H.ts(as_of)).alias("p"), next_peak_expr(H.ts(as_of)).alias("n")).first()
-    extra = {"period": period["p"]}
-    if period["p"] not in ("morning_dropoff", "afternoon_pickup"):
-        extra["next_peak"] = str(period["n"])
+
+    def period() -> dict:
+        now = spark.range(1).select(peak_period_expr(H.ts(as_of)).alias("p"), next_peak_expr(H.ts(as_of)).alias("n")).first()
+        peak = now["p"] in ("morning_dropoff", "afternoon_pickup")
+        return {"period": now["p"]} | ({} if peak else {"next_peak": str(now["n"])})
+
     out, _ = commit_with_report(
         spark, merged.withColumn("_removed", removed), "hazards", run_key(data_dir, "school", as_of),
         {
             "school_hazards": F.count_if(F.col("_change") != "kept"),
             "school_hazards_removed": F.count_if(F.col("_removed")),
         },
-        root, extra=extra, drop=("_change", "_removed"), keep=~F.col("_removed"),
+        root, extra=period, drop=("_change", "_removed"), keep=~F.col("_removed"),
     )
     return out
 
