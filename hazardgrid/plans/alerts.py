@@ -17,18 +17,15 @@ from pyspark.sql import functions as F
 from ..functions import bands
 from ..operators import alerts as A
 from ..operators import reports as RP
+from ..operators import running as R
 from ..operators.hazards import ts
-from ..operators.merges import alert_age_condition
+from ..sources.parts import PartedTable
 from ..sources.routes import with_wkt_route
-from ..sources.sinks import commit_version, committed_versions, read_report, write_report
-from ..sources.tables import ALERT_LOG_COLUMNS
+from ..sources.sinks import commit_version, read_report, write_report
 from .common import DEFAULT_AS_OF, live_hazards, run_key, table
 from ..functions.parse import NUMBER_PATTERN, WKT_LINESTRING_PATTERN
 from .sql_text import AS_OF_SQL, xy
 
-HISTORY_COLUMNS = ["run_id", *ALERT_LOG_COLUMNS]
-
-
 def default_run_id(as_of: str) -> str:
     return f"alerts-{as_of}"
 
@@ -57,13 +54,11 @@ def _cycle_key(data_dir: str, run_id: str, root: str | None) -> str:
     return run_id if root else run_key(data_dir, run_id)
 
 
-def stored_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The alert history: the stored log plus the rows that earlier cycles appended to the store."""
-    log = table(spark, data_dir, "alert_log").select(F.lit(None).cast("string").alias("run_id"), *ALERT_LOG_COLUMNS)
-    runs = committed_versions(spark, "alert_history_runs", _cycle_key(data_dir, "", root), root)
-    if runs:
-        return log.unionByName(spark.read.parquet(*runs).select(*HISTORY_COLUMNS))
-    return log
+def alert_history(spark: SparkSession, data_dir: str, root: str | None = None) -> PartedTable:
+    """The alert history of a store, in days; it starts with the stored log, and every cycle adds its rows."""
+    history = R.history_table(spark, root, "alert_history" if root else _cycle_key(data_dir, "alert_history", root))
+    R.start_history(history, table(spark, data_dir, "alert_log"))
+    return history
 
 
 def recent_alert_keys(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, hours: int = A.COOLDOWN_H) -> DataFrame:
@@ -125,16 +120,16 @@ def run_alert_cycle(
         out = A.outbox(A.alert_payloads(alerts), run_id)
         return {"outbox": out, "alerts": alerts, "history": None, "summary": None}
     key = _cycle_key(data_dir, run_id, root)
-    history = stored_history(spark, data_dir, root)
-    alerts = _route_alerts(spark, data_dir, as_of, history, exclude_run=run_id)
+    history = alert_history(spark, data_dir, root)
+    alerts = _route_alerts(spark, data_dir, as_of, R.recent_history(history, as_of), exclude_run=run_id)
     alerts, _ = commit_version(spark, alerts, "route_alerts", key, root)
     out, _ = commit_version(spark, A.outbox(A.alert_payloads(alerts), run_id), "alert_outbox", key, root)
     if sender:
         out, _ = commit_version(spark, A.delivered(out, sender), "alert_deliveries", key, root)
-    candidates = A.history_rows(alerts, out, run_id, as_of)
-    new_rows, wrote = commit_version(spark, A.new_history_rows(candidates, history), "alert_history_runs", key, root)
+    added = history.append(key, A.history_rows(alerts, out, run_id, as_of))
+    new_rows = history.read(added, [as_of[:10]]).where(F.col("run_id") == run_id)
     summary = read_report(spark, "alert_runs", key, root)
-    if summary is None or wrote:
+    if summary is None:
         counts = RP.counts_row(
             spark,
             run_id=F.lit(run_id),
@@ -265,15 +260,16 @@ def delivery_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_history_purge(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, days: int = 30, root: str | None = None) -> DataFrame:
-    """Alert history left after removing rows older than the retention period, written with the count removed."""
-    from .common import commit_with_report
+    """Alert history left after removing rows older than the retention period; the count removed is in the version's report.
 
-    marked = table(spark, data_dir, "alert_log").withColumn("_removed", alert_age_condition(as_of, days))
-    out, _ = commit_with_report(
-        spark, marked, "alert_history_purged", run_key(data_dir, days, as_of),
-        {"rows_removed": F.count_if(F.col("_removed"))}, root, drop=("_removed",), keep=~F.col("_removed"),
-    )
-    return out
+    The history of a named store is purged in place of its newest version; without one, the stored log is.
+    """
+    if root:
+        history = alert_history(spark, data_dir, root)
+    else:
+        history = R.history_table(spark, None, run_key(data_dir, "retention", days, as_of))
+        R.start_history(history, table(spark, data_dir, "alert_log"))
+    return history.read(R.purge_history(history, as_of, days, f"purge-{days}-{as_of}")).drop("run_id")
 
 
 def subscriber_exposure(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -64,7 +64,7 @@ def commit_with_report(
 
     from pyspark.sql import Observation
 
-    from ..sources.sinks import commit_version, read_report, write_report
+    from ..sources.sinks import commit_version, observed_counts, read_report, write_report
 
     obs = Observation(f"{table_name}-{uuid.uuid4().hex[:8]}")
     observed = df.observe(obs, *[c.alias(k) for k, c in metrics.items()])
@@ -76,5 +76,5 @@ def commit_with_report(
     if report is None:
         if not wrote:
             observed.write.format("noop").mode("overwrite").save()
-        report = write_report(spark, table_name, key, obs.get | (extra() if extra else {}), root)
+        report = write_report(spark, table_name, key, observed_counts(obs, metrics) | (extra() if extra else {}), root)
     return committed, report

@@ -12,8 +12,10 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from ..session import shared_root
 
@@ -90,23 +92,31 @@ def write_report(spark: SparkSession, table: str, key: str, report: dict, root:
     return report
 
 
-def read_report(spark: SparkSession, table: str, key: str, root: str | None = None) -> dict | None:
-    """The stored counts of a committed run, if any."""
-    path = version_path(spark, table, key, root) + ".report.json"
+def observed_counts(observation: Observation, names: Iterable[str]) -> dict:
+    """What an observation counted during a write. Spark drops the counting from a plan that turns out to be empty; then all counts are 0."""
+    try:
+        return observation.get
+    except Py4JJavaError:
+        return dict.fromkeys(names, 0)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, null if there is none; read through the Hadoop file system, without a Spark job."""
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return None
     stream = fs.open(jpath)
     try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
+        scanner = spark.sparkContext._jvm.java.util.Scanner(stream, "UTF-8").useDelimiter("\\A")
+        return scanner.next() if scanner.hasNext() else ""
     finally:
         stream.close()
-    return json.loads("\n".join(lines))
+
+
+def read_report(spark: SparkSession, table: str, key: str, root: str | None = None) -> dict | None:
+    """The stored counts of a committed run, if any."""
+    text = read_text(spark, version_path(spark, table, key, root) + ".report.json")
+    return None if text is None else json.loads(text)
 
 
 def committed_versions(spark: SparkSession, table: str, key_prefix: str, root: str | None = None) -> list[str]:
