@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .staging import staged
+from .staging import lookup, staged
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
@@ -88,7 +88,7 @@ def quality_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
     grouped and joined are counts.
     """
     counted = staged(document_counts(docs, host).withColumn("base_failed", fails(F.col("n_words"), F.col("n_repeat_words"))))
-    joined = counted.join(host_verdicts(counted), "host", "left")
+    joined = counted.join(lookup(host_verdicts(counted)), "host", "left")
     return joined.select(
         "doc_id", *_COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce("host_kept", F.lit(True))).alias("kept"),
         F.col("host"), "failure_rate")

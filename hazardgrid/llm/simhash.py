@@ -140,6 +140,17 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _classes(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
+    """``doc_id``, ``fingerprint``, ``root`` (the fingerprint that names the class) and ``component_id`` of every row."""
+    prints = staged(fingerprints(docs, words))
+    groups = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    roots = components(fingerprint_links(groups, max_bits))
+    linked = groups.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    linked = linked.withColumn("root", F.coalesce("root", "fingerprint"))
+    least = linked.groupBy("root").agg(F.min("first").alias("component_id"))
+    return prints.join(linked.join(least, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
 def near_duplicate_classes(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (hex) and ``component_id``, the least id reachable over links, for every row.
 
@@ -149,25 +160,25 @@ def near_duplicate_classes(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits
     returned each; a null ``doc_id`` never names a component unless it is alone
     in it. Only ``doc_id`` and ``text`` of ``docs`` are read.
     """
-    prints = staged(fingerprints(docs, words))
-    groups = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    roots = components(fingerprint_links(groups, max_bits))
-    linked = groups.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    linked = linked.withColumn("root", F.coalesce("root", "fingerprint"))
-    least = linked.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = linked.join(least, "root").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint").select(
+    return _classes(docs, words, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def one_of_each_class(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each near-duplicate class, the one with the least id.
 
-    Repeated rows of one id are one document. Rows without an id stay.
+    Rows that share an id are told apart by their texts: one of each class stays, so different texts are both kept.
+    Rows without an id stay.
     """
-    classes = staged(near_duplicate_classes(docs, words, max_bits))
-    kept = without_ids(docs, classes.where("doc_id != component_id"))
-    repeated = staged(classes.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    classes = staged(_classes(docs, words, max_bits))
+    repeated = staged(classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():
-        return kept
-    return without_ids(kept, repeated).unionByName(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+        return without_ids(docs, classes.where("doc_id != component_id"))
+    kept = without_ids(docs, classes.where("doc_id != component_id").unionByName(repeated, allowMissingColumns=True))
+    # The few rows with a shared id get fingerprints of their own again, by the hash of their texts.
+    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    shared = docs.join(repeated, "doc_id", "left_semi").withColumn("_text", text).dropDuplicates(["doc_id", "_text"])
+    prints = fingerprints(shared.select(F.col("_text").alias("doc_id"), "text"), words).select(F.col("doc_id").alias("_text"), F.col("fingerprint").alias("_print")).distinct()
+    first = classes.where("doc_id = component_id").select("doc_id", F.col("fingerprint").alias("_print"), F.col("root").alias("_root")).distinct()
+    own = shared.join(prints, "_text").join(first, ["doc_id", "_print"]).dropDuplicates(["doc_id", "_root"])
+    return kept.unionByName(own.select(docs.columns))

@@ -112,6 +112,8 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
                     pass
             continue
         close_block()
+        if name == "svg" and token["rest"].endswith("/"):
+            continue
         if name in HIDDEN:
             closing = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
             at = closing.end() if closing else end
@@ -212,15 +214,15 @@ def article_text(blocks: list[tuple[str, str]], template: set[int]) -> str:
     """The article of a page: blocks that nothing marks as something else and that aren't the template's.
 
     Those in a main element are preferred, if the page has any. Of these, forms are left out, unless
-    they hold a main element or most of the text, as where a whole page is one form. A page on
-    which all of them are the template's keeps them.
+    they hold a main element or most of the text, as where a whole page is one form. A main element is the
+    article whatever other pages repeat of it, such as a heading. A page on which all other blocks are the template's keeps them.
     """
     unmarked = [block for block in blocks if not _is_boilerplate(block[0])]
     unmarked = [block for block in unmarked if _is_main(block[0])] or unmarked
     outside = [block for block in unmarked if not _in_form(block[0])]
     if 2 * sum(len(text) for _, text in outside) >= sum(len(text) for _, text in unmarked):
         unmarked = outside
-    varying = [block for block in unmarked if text_digest(*block) not in template] if template else unmarked
+    varying = [block for block in unmarked if _is_main(block[0]) or text_digest(*block) not in template] if template else unmarked
     return "\n".join(text for _, text in varying or unmarked)
 
 

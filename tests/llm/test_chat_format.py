@@ -16,7 +16,9 @@ LAYOUTS = [
     ({"instruction": "do", "input": "this", "output": "a"}, [("user", "do\n\nthis"), ("assistant", "a")]),
     ({"instruction": "do", "input": "", "output": "a"}, [("user", "do"), ("assistant", "a")]),
     ({"system": "s", "prompt": "q", "response": None}, [("system", "s"), ("user", "q"), ("assistant", "")]),
-    ({"unknown": 1}, None),
+    ({"id": 7, "source": {"a": 1}, "messages": [{"name": "x", "role": "bot", "content": "a"}]}, [("assistant", "a")]),
+    ({"turns": [{"role": "human", "text": "q"}]}, [("human", "q")]),
+    ({"unknown": 1}, None), ({"messages": "q"}, None),
 ]
 
 
@@ -48,3 +50,12 @@ def test_digests(spark):
         assert row.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for _, r, t in own).encode()).hexdigest()
         assert (row.loss_chars, row.loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
     assert chat_digests(df.limit(0)).count() == 0
+
+
+def test_texts_of_any_length(spark):
+    # Longer than a JSON parser's usual limit.
+    long_text = F.repeat(F.lit("long text "), 2_100_000)
+    rows = spark.range(1).select(F.lit(1).alias("conv_id"), F.lit(0).alias("turn"), F.lit("assistant").alias("role"), long_text.alias("text"))
+    assert chat_digests(rows).select("n_turns", "loss_chars").collect() == [(1, 21_000_000)]
+    record = spark.range(1).select(F.to_json(F.struct(long_text.alias("prompt"), F.lit("a").alias("completion"))).alias("record"))
+    assert canonical_turns(record).select(F.length(F.col("turns")[0]["text"])).first()[0] == 21_000_000

@@ -61,3 +61,15 @@ def test_ids_of_headings_and_forms_around_pages():
     assert text("<form id=form1><div id=menu>Home</div><div>The whole page</div><div class=footer>end</div></form>") == "The whole page"
     assert text("<a>Skip</a><form><article><p>Short text</p><form>Mail</form></article><p>A longer text beside it</p></form>") == "Short text"
     assert text("<p>A text and</p><form>a search</form>") == "A text and"
+
+
+def test_what_articles_repeat_stays_in_them(spark):
+    page = "<nav>Home</nav><p>Open daily</p><%s><h1>Dish %d</h1><h2>Method</h2><p>Mix well.</p></%s>"
+    rows = [(k, f"https://{tag}.example/{k}", page % (tag, k, tag)) for tag in ("article", "div") for k in range(4)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {(r.url.split("/")[2], r.text) for r in found} == {
+        *[("article.example", f"Dish {k}\nMethod\nMix well.") for k in range(4)], *[("div.example", f"Dish {k}") for k in range(4)]}
+
+
+def test_icons_hide_nothing():
+    assert [text for _, text in page_blocks("<p>one</p><svg class='i'/><p>two</p><svg><text>drawn</text></svg><p>three</p>")] == ["one", "two", "three"]
