@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import bands
 from ..functions.geo import round_half_up
-from .spatial import lines_points_within, points_points_within, route_segments
+from .spatial import lines_points_within, nearest_within, route_segments
 
 ROUTE_BUFFER_M = 25.0
 NEARBY_RADIUS_M = 500.0
@@ -193,20 +193,10 @@ def nearby(
     key: str = "request_id",
     radius: float = NEARBY_RADIUS_M,
     limit: int = NEARBY_LIMIT,
-    cell_m: float = 250.0,
 ) -> DataFrame:
-    """Up to ``limit`` nearest live hazards within ``radius`` of each query point.
-
-    The per-point top-k is a ranked window with a row limit, which Spark plans
-    as a partial group limit before the shuffle.
-    """
-    pairs = points_points_within(
-        query_points, hazard_points(live_hazards), [key], ["hazard_id"], radius, cell_m=cell_m,
-        point_carry=["severity"],
-    )
-    w = Window.partitionBy(key).orderBy("distance", "hazard_id")
-    nearest = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
-    return nearest.join(live_hazards.select(F.col("id").alias("hazard_id"), "source_id", "type"), "hazard_id").select(
+    """Up to ``limit`` nearest live hazards within ``radius`` of each query point, nearest first."""
+    nearest = nearest_within(query_points, live_hazards.withColumnRenamed("id", "hazard_id"), key, "hazard_id", radius, limit)
+    return nearest.join(live_hazards.select(F.col("id").alias("hazard_id"), "source_id", "type", "severity"), "hazard_id").select(
         key, F.col("rank").cast("int").alias("rank"), "hazard_id", "source_id", "type", "severity",
         round_half_up(F.col("distance"), 1).alias("distance_m"),
     )

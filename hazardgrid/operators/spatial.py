@@ -25,7 +25,7 @@ arithmetic in generated code rather than in interpreted lambdas.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import point_segment_distance, with_xy
@@ -233,6 +233,55 @@ def points_points_within(
     return joined.where(F.col("distance") <= radius).drop("_cell", "px", "py", "qx", "qy")
 
 
+def nearest_within(
+    probes: DataFrame, points: DataFrame, probe_key: str, point_key: str, radius: float, limit: int = 1, levels: int = 6
+) -> DataFrame:
+    """The ``limit`` nearest points within ``radius`` of each probe: both keys, ``distance`` and ``rank``; ties by ``point_key``.
+
+    Only as many pairs are made as that takes. Points are counted in cells of ``levels`` sizes, each half as wide
+    as the last. If the nine cells around a probe hold ``limit`` points, the nearest ones are no farther away
+    than the nine cells reach; the smallest such cells set how far the probe looks. In a dense place
+    that is a few metres, and in an empty one the whole radius. Keys are unique.
+    """
+    def located(rows: DataFrame, key: str, x: str, y: str) -> DataFrame:
+        placed = rows.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+        return with_xy(placed.select(F.col(key), "longitude", "latitude"), x=x, y=y).drop("longitude", "latitude")
+
+    def at_levels(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1)))).withColumn("_width", width(F.col("_level")))
+
+    def width(level: Column) -> Column:
+        return F.lit(float(radius)) / F.pow(F.lit(2.0), level)
+
+    def cell(x: Column, y: Column) -> Column:
+        return cell_key(F.floor(x / F.col("_width")), F.floor(y / F.col("_width")))
+
+    from_x, from_y, to_x, to_y = (F.col(c) for c in ("_qx", "_qy", "_px", "_py"))
+    asked = located(probes, probe_key, "_qx", "_qy")
+    placed = at_levels(located(points, point_key, "_px", "_py")).withColumn("_cell", cell(to_x, to_y)).drop("_width")
+    counts = placed.groupBy("_level", "_cell").agg(F.least(F.count(F.lit(1)), F.lit(limit)).alias("_n"))
+
+    steps = F.array(*[F.struct(F.lit(dx).alias("_dx"), F.lit(dy).alias("_dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    around = at_levels(asked).select("*", F.inline(steps)).withColumn(
+        "_cell", cell(from_x + F.col("_dx") * F.col("_width"), from_y + F.col("_dy") * F.col("_width")))
+    enough = around.join(counts, ["_level", "_cell"]).groupBy(probe_key, "_level").agg(F.sum("_n").alias("_n")).where(F.col("_n") >= limit)
+    finest = enough.groupBy(probe_key).agg(F.max("_level").alias("_level"))
+    ready = asked.join(finest, probe_key, "left").withColumn("_level", F.coalesce("_level", F.lit(0))).withColumn("_width", width(F.col("_level")))
+
+    # The far corner of a neighbouring cell is two widths away along each axis; a little more absorbs rounding.
+    reach = ready.withColumn("_reach", F.least(F.lit(float(radius)), F.col("_width") * (2 * 2 ** 0.5) + 1e-6))
+
+    def span(at: Column) -> Column:
+        return F.explode(F.sequence(F.floor((at - F.col("_reach")) / F.col("_width")), F.floor((at + F.col("_reach")) / F.col("_width"))))
+
+    cells = reach.withColumn("_cx", span(from_x)).withColumn("_cy", span(from_y))
+    looked = cells.withColumn("_cell", cell_key(F.col("_cx"), F.col("_cy"))).drop("_cx", "_cy", "_width")
+    pairs = with_computed_once(looked.join(placed.hint("merge"), ["_level", "_cell"]), distance=F.hypot(to_x - from_x, to_y - from_y))
+    order = Window.partitionBy(probe_key).orderBy("distance", point_key)
+    near = pairs.where(F.col("distance") <= F.col("_reach")).select(probe_key, point_key, "distance")
+    return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)
+
+
 def anti_within(
     rows: DataFrame,
     centres: DataFrame,

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hazardgrid.functions.geo import project_point
-from hazardgrid.operators.spatial import lines_points_within, points_points_within
+from hazardgrid.operators.spatial import lines_points_within, nearest_within, points_points_within
 from hazardgrid.plans import hazards as HP
 from hazardgrid.plans import routes as RP
 from hazardgrid.plans.common import DEFAULT_AS_OF, live_hazards
@@ -198,3 +198,46 @@ def test_hazards_near_route_match_brute_force(spark, sf001):
     routes = [dict(r.asDict(), buffer_meters=25.0, min_severity=0) for r in RP.valid_routes(spark, sf001).collect()]
     hazards = live_hazards(spark, sf001, DEFAULT_AS_OF).collect()
     assert got == set(_brute_route_hazards(routes, hazards))
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.integers(0, 2**31), st.integers(1, 5))
+def test_nearest_points_equal_brute_force_in_dense_and_empty_places(spark, seed, limit):
+    rng = np.random.default_rng(seed)
+    # Made up: half of all points within 30 m of each other, the others spread over 4 km, some at one place.
+    spread = np.where(np.arange(120) % 2, 0.0002, 0.02)[:, None]
+    at = np.round(rng.uniform(-1, 1, (120, 2)) * spread, 5) + [-87.63, 41.88]
+    rows = [(f"p{i:03}", float(x), float(y)) for i, (x, y) in enumerate(at)] + [("nowhere", None, 41.88)]
+    points = spark.createDataFrame(rows, "point string, longitude double, latitude double")
+    probes = points.withColumnRenamed("point", "probe").where("probe < 'p040' or longitude is null")
+    found = {(r["probe"], r["rank"]): (round(r["distance"], 6), r["point"]) for r in nearest_within(probes, points, "probe", "point", 300, limit).collect()}
+    xy = {name: project_point(x, y) for name, x, y in rows if x is not None}
+    want = {}
+    for probe in sorted(xy)[:40]:
+        near = sorted((round(math.dist(xy[probe], place), 6), name) for name, place in xy.items() if math.dist(xy[probe], place) <= 300)
+        want |= {(probe, rank): pair for rank, pair in enumerate(near[:limit], 1)}
+    assert {k: v[0] for k, v in found.items()} == {k: v[0] for k, v in want.items()}
+
+
+def test_a_dense_place_makes_few_pairs(spark):
+    rng = np.random.default_rng(3)
+    points = spark.createDataFrame(
+        [(i, float(x), float(y)) for i, (x, y) in enumerate(rng.uniform(-0.002, 0.002, (3000, 2)) + [-87.63, 41.88])], "id int, longitude double, latitude double")
+    found = nearest_within(points.withColumnRenamed("id", "probe"), points, "probe", "id", 500, 1)
+    assert found.where("id = probe and rank = 1").count() == 3000
+    pairs = []
+
+    def walk(node):
+        if node.nodeName().startswith("SortMergeJoin"):
+            pairs.append(node.metrics().apply("numOutputRows").value())
+        children = node.children() if not node.nodeName().startswith("AdaptiveSparkPlan") else None
+        for child in [node.executedPlan()] if children is None else [children.apply(k) for k in range(children.size())]:
+            walk(child)
+        if node.nodeName().endswith("QueryStage"):
+            walk(node.plan())
+
+    frame = found.select("probe", "id")
+    frame.collect()
+    walk(frame._jdf.queryExecution().executedPlan())
+    # All pairs within the radius would be about nine million.
+    assert 0 < max(pairs) < 900_000
