@@ -36,7 +36,7 @@ TOP = 2000
 NO_LANG = "und"
 
 #: Text whose equal suffixes are merged before they are routed; a task holds about fifteen times as much.
-MERGED_BYTES = 16 << 20
+MERGED_BYTES = 8 << 20
 #: Bits, as a power of two, of the set that says which pairs of words may be frequent: 16 MB in each task. A fuller set
 #: lets more rare pairs through, which costs time but changes no count.
 PAIR_BITS = 27
