@@ -35,8 +35,8 @@ TOP = 2000
 #: Language of documents that name none.
 NO_LANG = "und"
 
-#: Text whose equal suffixes are merged before they are routed; a task holds about fifteen times as much.
-MERGED_BYTES = 8 << 20
+#: Text whose equal suffixes are merged before they are routed; a task holds about twenty times as much.
+MERGED_BYTES = 4 << 20
 #: Bits, as a power of two, of the set that says which pairs of words may be frequent: 16 MB in each task. A fuller set
 #: lets more rare pairs through, which costs time but changes no count.
 PAIR_BITS = 27
@@ -49,7 +49,7 @@ RANKING_PARTS = 64
 # between words, so one within a word becomes a byte that UTF-8 doesn't have.
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _GAP, _NULL = b"\x00", b"\xff"
-_LETTERS = bytes.maketrans(_ENDS + bytes(range(65, 91)) + _GAP, b"." * len(_ENDS) + bytes(range(97, 123)) + _NULL)
+_LETTERS = bytes.maketrans(_ENDS + bytes(range(65, 91)) + b"\t" + _GAP, b"." * len(_ENDS) + bytes(range(97, 123)) + b" " + _NULL)
 
 _PAIR = pa.schema([("pair", pa.int64()), ("n", pa.int64())])
 _SUFFIX = pa.schema([("suffix", pa.binary()), ("n", pa.int64())])
@@ -67,7 +67,8 @@ def _parts(text: bytes, size: int) -> Iterator[bytes]:
 
 def _words(text: bytes, words: int) -> tuple[np.ndarray, pa.Array, int]:
     """Word numbers of a text that ``_parts`` made, with ``words`` ends of pieces after it; the words in order; the number of an end."""
-    tokens = pa.array(text.replace(b".", b" . ").split() + [b"."] * words, pa.binary()).dictionary_encode()
+    split = pc.split_pattern(pa.array([text.replace(b".", b" . ") + b" ." * words], pa.binary()), b" ").flatten()
+    tokens = split.filter(pc.not_equal(pc.binary_length(split), 0)).dictionary_encode()
     by_name = pc.sort_indices(tokens.dictionary)
     number = np.empty(len(by_name), np.int64)
     number[by_name.to_numpy()] = np.arange(len(by_name))
