@@ -227,7 +227,7 @@ def collocations(
     Null and empty texts have no words; a null language is ``und``. Repeated rows count as often as they occur. Texts
     may have any length. Other columns are ignored. Without a frequent phrase there are no rows.
     """
-    counted = lookup(phrase_counts(docs, words, least, **sizes))
+    counted = lookup(phrase_counts(docs, words, least, **sizes), BROADCAST_PHRASES)
     split = F.split("phrase", " ")
     several = counted.withColumns({"words": split, "size": F.size(split)}).where("size > 1")
 
