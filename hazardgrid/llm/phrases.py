@@ -42,6 +42,8 @@ MERGED_BYTES = 4 << 20
 PAIR_BITS = 27
 #: Suffixes that one task sorts, about 150 MB of them.
 TASK_SUFFIXES = 1_000_000
+#: Frequent phrases that are sent to every task at most; about 300 bytes each there.
+BROADCAST_PHRASES = 1_000_000
 #: Parts that the phrases of a language are ranked in before the last ranking.
 RANKING_PARTS = 64
 
