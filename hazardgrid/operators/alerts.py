@@ -214,11 +214,3 @@ def history_rows(alerts: DataFrame, sent: DataFrame, run_id: str, as_of: str) ->
         F.when(failed, F.lit("failed")).otherwise(F.lit("sent")).alias("delivery_status"),
         F.when(failed, F.lit("delivery failed")).alias("error_message"),
     )
-
-
-def new_history_rows(candidates: DataFrame, history: DataFrame) -> DataFrame:
-    """Candidate rows not yet recorded (by run, subscription and hazard), so replays add nothing."""
-    if "run_id" not in history.columns:
-        return candidates
-    seen = history.where(F.col("run_id").isNotNull()).select("run_id", "subscription_id", "hazard_source_id")
-    return candidates.join(seen, ["run_id", "subscription_id", "hazard_source_id"], "left_anti")
