@@ -59,6 +59,17 @@ def version_key(path: str) -> str:
     return path.rstrip("/").rsplit("/v=", 1)[1].split(".attempt-")[0]
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the store as an intermediate table and return the written rows.
+
+    The plan behind ``df`` then runs once, however often and in however many rounds the result is used.
+    """
+    spark = df.sparkSession
+    path = f"{default_store(spark)}/intermediate/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def commit_version(
     spark: SparkSession, df: DataFrame, table: str, key: str, root: str | None = None, fmt: str = "parquet"
 ) -> tuple[DataFrame, bool]:
