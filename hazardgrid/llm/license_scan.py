@@ -7,6 +7,8 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.parse import with_computed_once
+
 # Licence notices as projects write them, by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -83,6 +85,9 @@ _COPYRIGHT = (
 #: Letters of a paragraph by which it is taken for the start of a licence.
 OPENING = 12
 
+#: Openings by which paragraphs are chosen before they are joined with a catalogue; with more of them, all are joined.
+MAX_OPENINGS = 1000
+
 #: Longest text of a catalogue entry; the catalogue goes to every task.
 MAX_CATALOGUE_BYTES = 32 << 20
 
@@ -117,19 +122,25 @@ def _runs(docs: DataFrame, catalogue: DataFrame, known: DataFrame, small: bool)
     texts = catalogue.select("license", canonical(F.col("text")).alias("form"), F.filter(F.transform(_paragraphs(F.col("text")), canonical), lambda p: p != "")[0].alias("first"))
     entry = F.struct(F.length("form").alias("chars"), F.sha2("form", 256).alias("digest"), "license")
     starts = texts.where("form != '' and first is not null").groupBy(F.substring("first", 1, OPENING).alias("opening")).agg(F.collect_set(entry).alias("texts"))
-    openings = [r.opening for r in starts.select("opening").collect()]
+    openings = [r.opening for r in starts.select("opening").limit(MAX_OPENINGS + 1).collect()]
+    longest = texts.agg(F.max(F.length("form"))).first()[0] or 0
     opening = lambda form: F.substring(form, 1, OPENING)
-
-    forms = docs.select("doc_id", "text", F.transform(_paragraphs(F.col("text")), canonical).alias("forms")).where(F.size(_paragraphs(F.col("text"))) > 1)
-    at = F.filter(F.sequence(F.lit(0), F.size("forms") - 1), lambda k: opening(F.get("forms", k)).isin(openings))
-    begun = forms.select("doc_id", "text", "forms", F.explode_outer(at).alias("position")).where("position is not null")
-    rest = F.array_join(F.filter(F.slice("forms", F.col("position") + 1, F.size("forms")), lambda p: p != ""), "\n")
-    begun = begun.select("doc_id", "position", F.sha2(canonical(F.col("text")), 256).alias("digest"), opening(F.get("forms", "position")).alias("opening"), rest.alias("rest"))
+    begins = lambda form: opening(form).isin(openings) if len(openings) <= MAX_OPENINGS else form != ""
+
+    # Known whole texts are left out, and the others hashed, before there is a row for each start.
+    several = with_computed_once(docs.where(F.size(_paragraphs(F.col("text"))) > 1), forms=F.transform(_paragraphs(F.col("text")), canonical))
+    several = several.where(F.exists("forms", begins)).withColumn("digest", F.sha2(canonical(F.col("text")), 256)).drop("text")
+    at = F.filter(F.sequence(F.lit(0), F.size("forms") - 1), lambda k: begins(F.get("forms", k)))
+    begun = several.join(known, "digest", "left_anti").select("doc_id", "forms", F.explode(at).alias("position"))
+    # No run is longer than the longest text of the catalogue.
+    following = F.slice("forms", F.col("position") + 1, F.size("forms"))
+    rest = F.substring(F.array_join(F.filter(following, lambda p: p != ""), "\n"), 1, longest + 1)
+    begun = begun.select("doc_id", "position", opening(F.get("forms", "position")).alias("opening"), rest.alias("rest"))
     # The run ends with a paragraph and has more than one.
     part = lambda t: F.substring(F.col("rest"), F.lit(1), t["chars"])
     whole = lambda t: (F.substring(F.col("rest"), t["chars"] + 1, F.lit(1)).isin("", "\n") & part(t).contains("\n")
                        & (F.sha2(F.translate(part(t), "\n", " "), 256) == t["digest"]))
-    found = begun.join(known, "digest", "left_anti").join(F.broadcast(starts) if small else starts, "opening").select("doc_id", "position", F.array_max(F.filter("texts", whole)).alias("best"))
+    found = begun.join(F.broadcast(starts) if small else starts, "opening").select("doc_id", "position", F.array_max(F.filter("texts", whole)).alias("best"))
     return found.where("best is not null").select("doc_id", "best.license", F.lit("paragraphs").alias("unit"), "position", "best.digest")
 
 

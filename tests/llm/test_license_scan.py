@@ -3,6 +3,7 @@
 import textwrap
 from importlib.resources import files
 
+from hazardgrid.llm import license_scan
 from hazardgrid.llm.license_scan import BSD, LICENCES, license_matches
 
 
@@ -41,3 +42,22 @@ def test_files_as_published(make_docs):
     got = found(make_docs(*rows))
     assert [(k, name) for k, name, unit, _ in got if unit == "document"] == [(k, name) for k, (name, _) in enumerate(docs)]
     assert {(k - 50, name) for k, name, unit, _ in got if unit == "paragraphs"} == {(k, name) for k, (name, _) in enumerate(docs)}
+
+
+def test_many_starts_in_one_text(make_docs):
+    """Made-up paragraphs that begin as a licence does; the real one stands after them."""
+    mit = "\n\n".join(p for p in dict(LICENCES)["MIT"].split("\n") if p)
+    starts = "\n\n".join(f"Permission is hereby granted, free of charge, to reader {k} to go on." for k in range(3000))
+    got = found(make_docs((1, f"{starts}\n\n{mit}\n\nThe end.")))
+    assert ("MIT", 3000) in {(name, position) for _, name, _, position in got}
+
+
+def test_catalogue_with_many_openings(make_docs, monkeypatch):
+    docs = make_docs((1, "Intro.\n\n" + wrapped("ISC") + "\n\nThe end."), (2, "a\n\n\n\nb"), (3, None))
+    want = found(docs)
+    monkeypatch.setattr(license_scan, "MAX_OPENINGS", 1)
+    assert found(docs) == want and {r[2] for r in want} == {"paragraphs"}
+
+
+def wrapped(name):
+    return "\n\n".join(textwrap.fill(p, 78) for p in dict(LICENCES)[name].split("\n") if p)
