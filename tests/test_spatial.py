@@ -131,6 +131,23 @@ def test_corridor_plan_is_an_equi_join_without_python(spark, sf001):
     assert ("SortMergeJoin" in plan) or ("BroadcastHashJoin" in plan) or ("ShuffledHashJoin" in plan)
 
 
+def test_matches_stay_where_the_corridor_join_finds_them(spark, sf001):
+    plan = RP.route_hazards(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("SortMergeJoin")]
+    assert "Exchange" not in above and "Aggregate" not in above
+
+
+def test_a_line_meets_a_point_once_at_the_least_distance(spark):
+    point = "struct<lon:double,lat:double>"
+    # Made-up bends around one place: every segment is near the point, some of them twice in its cell.
+    bends = [(-87.63 + 0.0001 * (k % 3), 41.88 + 0.0001 * (k % 2)) for k in range(9)]
+    lines = spark.createDataFrame([(1, bends), (2, bends[:2])], f"lid long, route array<{point}>")
+    points = spark.createDataFrame([(7, -87.63, 41.88), (8, -87.0, 41.0)], "pid long, longitude double, latitude double")
+    found = lines_points_within(lines, points, ["lid"], ["pid"], 25.0).collect()
+    assert sorted((r["lid"], r["pid"]) for r in found) == [(1, 7), (2, 7)]
+    assert all(r["distance"] < 1e-6 for r in found)
+
+
 def test_results_ignore_partitioning(spark, sf001):
     base = sorted(map(tuple, RP.route_risk_score(spark, sf001).collect()))
     spark.conf.set("spark.sql.shuffle.partitions", "3")
