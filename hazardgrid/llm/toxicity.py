@@ -1,8 +1,14 @@
-"""A convolutional text classifier for toxic documents, trained in numpy."""
+"""A convolutional text classifier for toxic documents, trained on all labelled ones.
+
+Words are first counted over the whole training set. The documents are then dealt into parts of bounded size; each
+part trains a copy of the same starting model, and the copies are averaged. Only the model, whose size is fixed,
+and counts reach Spark's driver.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -10,10 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents of each class that a model is fitted on at most, chosen by a hash of their id.
-SAMPLE_TOXIC, SAMPLE_CLEAN = 2500, 5000
-#: One in so many documents of the sample is kept from training, to calibrate the thresholds.
+from .staging import lookup, staged
+
+#: A part that one task trains on holds about so many documents, or so many bytes of text, at most.
+PART_DOCUMENTS, PART_BYTES = 4000, 64 << 20
+#: One in so many labelled documents is kept from training, to calibrate the thresholds.
 CALIBRATION_SHARE = 4
+#: Scores are rounded to one in so many steps when thresholds are chosen.
+SCORE_STEPS = 10_000
 THRESHOLD = 0.7
 MIN_CALIBRATION = 20
 
@@ -25,6 +35,8 @@ EPOCHS = 4
 CACHED_WORDS = 200_000
 
 _MASK = (1 << HASH_BITS) - 1
+#: Changes of parameters are added up as integers of this unit, so that the order of the parts doesn't matter.
+_UNIT = 2.0 ** -32
 
 
 class _Words(dict):
@@ -64,9 +76,12 @@ class ToxicityModel:
     filters: list[np.ndarray]
     biases: list[np.ndarray]
     output: np.ndarray
-    prior: float
     thresholds: dict[str | None, float] = field(default_factory=dict)
 
+    def parameters(self) -> list[np.ndarray]:
+        """All trained arrays."""
+        return [self.embeddings, *self.filters, *self.biases, self.output]
+
     def pooled(self, words: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """The largest response of each filter over the whole text, and where it is."""
         values, places = [], []
@@ -82,20 +97,22 @@ class ToxicityModel:
             places.append(at)
         return np.concatenate(values), places
 
+    def embedded(self, packed: np.ndarray) -> np.ndarray:
+        """One vector per word, the sum of those of its three features."""
+        return sum(np.take(self.embeddings, packed >> shift & _MASK, axis=0) for shift in (2 * HASH_BITS, HASH_BITS, 0))
+
     def score(self, packed: np.ndarray) -> float:
         """Between 0 and 1, higher for toxic texts; texts without words get the lowest score that the model gives."""
-        rows = _rows(packed)
-        words = self.embeddings[rows[:, 0]] + self.embeddings[rows[:, 1]] + self.embeddings[rows[:, 2]]
-        features, _ = self.pooled(words)
+        features, _ = self.pooled(self.embedded(packed))
         return float(1 / (1 + np.exp(-(features @ self.output[:-1] + self.output[-1]))))
 
 
-def _start(texts: list[np.ndarray], toxic: np.ndarray, seed: int) -> ToxicityModel:
-    """A model whose first embedding dimension is how much likelier toxic documents hold a word."""
-    counts = np.zeros((2, 1 << HASH_BITS), np.float32)
-    for packed, label in zip(texts, toxic):
-        counts[int(label), np.unique(_rows(packed))] += 1
-    share = (counts + 1) / (np.array([[np.sum(toxic == 0)], [np.sum(toxic == 1)]]) + 2)
+def _start(counts: np.ndarray, documents: np.ndarray, seed: int = 0) -> ToxicityModel:
+    """A model whose first embedding dimension is how much likelier toxic documents hold a word.
+
+    ``counts`` says how many documents of each class, clean first, hold each feature; ``documents`` how many there are.
+    """
+    share = (counts + 1) / (documents[:, None] + 2)
     embeddings = np.zeros((1 << HASH_BITS, DIMENSIONS), np.float32)
     # The word and its two beginnings add up; a feature seen in few documents says little.
     seen = counts.sum(axis=0)
@@ -106,13 +123,13 @@ def _start(texts: list[np.ndarray], toxic: np.ndarray, seed: int) -> ToxicityMod
         weights[:, 0, :] += 1 / len(weights)
     output = np.full(FILTERS * len(WIDTHS) + 1, 1 / (FILTERS * len(WIDTHS)), np.float32)
     output[-1] = -1
-    return ToxicityModel(embeddings, filters, [np.zeros(FILTERS, np.float32) for _ in WIDTHS], output, float(toxic.mean()))
+    return ToxicityModel(embeddings, filters, [np.zeros(FILTERS, np.float32) for _ in WIDTHS], output)
 
 
-def fit(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 0, rate: float = 0.05) -> ToxicityModel:
-    """Train on packed words and 0/1 labels by adaptive gradient steps, one document at a time."""
-    model = _start(texts, toxic, seed)
-    weight = np.where(toxic == 1, 1.0, min(1.0, toxic.sum() / max(1, (toxic == 0).sum()) * 2))
+def fit(start: ToxicityModel, texts: list[np.ndarray], toxic: np.ndarray, clean_weight: float, seed: int = 0, rate: float = 0.05) -> ToxicityModel:
+    """Train a copy of ``start`` on packed words and 0/1 labels by adaptive gradient steps, one document at a time."""
+    model = deepcopy(start)
+    weight = np.where(toxic == 1, 1.0, clean_weight)
     squares = {name: np.full_like(getattr(model, name), 1e-2) for name in ("embeddings", "output")}
     squares["filters"] = [np.full_like(f, 1e-2) for f in model.filters]
     squares["biases"] = [np.full_like(b, 1e-2) for b in model.biases]
@@ -124,8 +141,8 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 0, rate: float =
     random = np.random.default_rng(seed)
     for _ in range(EPOCHS):
         for number in random.permutation(len(texts)):
-            rows = _rows(texts[number])
-            words = model.embeddings[rows].sum(axis=1)
+            packed = texts[number]
+            words = model.embedded(packed)
             features, places = model.pooled(words)
             logit = features @ model.output[:-1] + model.output[-1]
             error = np.float32(weight[number] * (1 / (1 + np.exp(-logit)) - toxic[number]))
@@ -137,7 +154,7 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 0, rate: float =
                 for offset in range(WIDTHS[k]):
                     moved = back[k][:, None] * model.filters[k][offset].T
                     step(model.filters[k], squares["filters"][k], (words[at + offset] * back[k][:, None]).T, offset)
-                    used = rows[at + offset]
+                    used = _rows(packed[at + offset])
                     unique, where = np.unique(used, return_inverse=True)
                     gradient = np.zeros((len(unique), DIMENSIONS), np.float32)
                     np.add.at(gradient, where.reshape(used.shape), moved[:, None, :])
@@ -146,58 +163,119 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 0, rate: float =
     return model
 
 
-def best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
-    """The threshold of the highest F1 score, as near to ``THRESHOLD`` as the scores allow."""
+def best_threshold(scores: np.ndarray, toxic: np.ndarray, documents: np.ndarray | None = None) -> float:
+    """The threshold of the highest F1 score, as near to ``THRESHOLD`` as the scores allow.
+
+    Each score stands for one document, or for ``documents`` of which ``toxic`` are toxic.
+    """
     order = np.argsort(-scores)
     scores, toxic = scores[order], toxic[order]
-    f1 = 2 * np.cumsum(toxic) / (np.arange(1, len(toxic) + 1) + toxic.sum())
+    reached = np.arange(1, len(toxic) + 1) if documents is None else np.cumsum(documents[order])
+    f1 = 2 * np.cumsum(toxic) / (reached + toxic.sum())
     best = len(f1) - 1 - int(np.argmax(f1[::-1]))
     below = scores[best + 1] if best + 1 < len(scores) else 0.0
     return float(np.clip(THRESHOLD, (scores[best] + below) / 2 if below < scores[best] < THRESHOLD else below, scores[best]))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, training_row=None) -> DataFrame:
-    """Texts and labels of a bounded sample: ids first, so that only their documents are looked up."""
+def labelled_documents(docs: DataFrame, labels: DataFrame, training_row=None) -> DataFrame:
+    """``doc_id``, ``toxic``, ``lang`` and ``text`` of every document with a label; of contradicting labels, toxic counts."""
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("toxic in (0, 1) and doc_id is not null")
     known = known.where(training_row(F.col("doc_id"))) if training_row else known
-    chosen = [
-        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-        for label, size in ((1, SAMPLE_TOXIC), (0, SAMPLE_CLEAN))
-    ]
-    # At most SAMPLE_TOXIC + SAMPLE_CLEAN ids.
-    ids = F.broadcast(chosen[0].unionByName(chosen[1]).groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return texts.join(ids, "doc_id")
+    return texts.join(lookup(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))), "doc_id").select("doc_id", "toxic", "lang", "text")
+
+
+def _feature_counts(rows: DataFrame) -> np.ndarray:
+    """How many clean and how many toxic documents hold each feature."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 1 << HASH_BITS), np.int64)
+        for batch in batches:
+            for label, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                counts[label, np.unique(_rows(hashed_words(text.as_py())))] += 1
+        held = np.flatnonzero(counts.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(held), *map(pa.array, counts[:, held])], names=["feature", "clean", "toxic"])
+
+    found = rows.select("toxic", "text").mapInArrow(run, "feature long, clean long, toxic long")
+    # One row for each feature, 2 ** HASH_BITS at most.
+    table = found.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
+    counts = np.zeros((2, 1 << HASH_BITS), np.float32)
+    counts[:, table["feature"].to_numpy()] = table["clean"].to_numpy(), table["toxic"].to_numpy()
+    return counts
+
+
+def _fit_parts(rows: DataFrame, start: ToxicityModel, parts: int, clean_weight: float) -> ToxicityModel:
+    """Train a copy of ``start`` on each part of the rows; a parameter becomes the mean over the copies that changed it."""
+    sizes = [array.size for array in start.parameters()]
+    # Parameters lie in rows of DIMENSIONS numbers; the last row is filled up.
+    padding = np.zeros(-sum(sizes) % DIMENSIONS, np.float32)
+    columns = [f"d{k}" for k in range(DIMENSIONS)]
+
+    def matrix(model: ToxicityModel) -> np.ndarray:
+        return np.concatenate([*(array.ravel() for array in model.parameters()), padding]).reshape(-1, DIMENSIONS)
+
+    def run(part: pa.Table) -> pa.Table:
+        part = part.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        texts = [hashed_words(text.as_py()) for text in part["text"]]
+        change = matrix(fit(start, texts, part["toxic"].to_numpy().astype(np.int64), clean_weight)).astype(np.float64) - matrix(start)
+        moved = np.flatnonzero(change.any(axis=1))
+        units = np.rint(change[moved] / _UNIT).astype(np.int64)
+        return pa.table([pa.array(moved), *map(pa.array, units.T)], names=["row", *columns])
+
+    dealt = rows.select("doc_id", "toxic", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("part"))
+    changes = dealt.groupBy("part").applyInArrow(run, ", ".join(f"{name} long" for name in ["row", *columns]))
+    # One row for each row of parameters, whatever the number of documents.
+    table = changes.groupBy("row").agg(F.count("*").alias("copies"), *[F.sum(c).alias(c) for c in columns]).toArrow()
+    trained = matrix(start).astype(np.float64)
+    trained[table["row"].to_numpy()] += np.stack([table[c].to_numpy() for c in columns], axis=1) * _UNIT / table["copies"].to_numpy()[:, None]
+    arrays = np.split(trained.ravel().astype(np.float32)[:sum(sizes)], np.cumsum(sizes)[:-1])
+    embeddings, *others, output = [array.reshape(old.shape) for array, old in zip(arrays, start.parameters())]
+    return ToxicityModel(embeddings, others[:len(WIDTHS)], others[len(WIDTHS):], output)
+
+
+def _thresholds(rows: DataFrame, model: ToxicityModel) -> dict[str | None, float]:
+    """The best threshold of each language with enough documents of both classes, and of all under null."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps = [round(model.score(hashed_words(text.as_py())) * SCORE_STEPS) for text in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(steps, pa.int64())], names=["toxic", "lang", "step"])
+
+    scored = rows.select("toxic", "lang", "text").mapInArrow(run, "toxic int, lang string, step long")
+    # At most SCORE_STEPS + 1 rows for each language.
+    table = scored.groupBy("lang", "step").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("documents")).toArrow()
+    languages = np.array(table["lang"].to_pylist(), object)
+    scores, toxic, documents = table["step"].to_numpy() / SCORE_STEPS, table["toxic"].to_numpy(), table["documents"].to_numpy()
+    thresholds: dict[str | None, float] = {}
+    for language in [None, *sorted({*languages} - {None})]:
+        at = languages == language if language is not None else np.ones(len(scores), bool)
+        enough = min(toxic[at].sum(), (documents - toxic)[at].sum()) >= MIN_CALIBRATION
+        thresholds[language] = best_threshold(scores[at], toxic[at], documents[at]) if enough else thresholds.get(None, THRESHOLD)
+    return thresholds
 
 
 def train(docs: DataFrame, labels: DataFrame, training_row=None) -> ToxicityModel | None:
-    """Fit and calibrate a model on a bounded sample of labelled documents; None without both classes.
+    """Fit a model on all labelled documents but one in ``CALIBRATION_SHARE``, which set its thresholds; None without both classes.
 
     ``training_row`` maps the ``doc_id`` column to a condition that restricts the
     labels. Language serves to set a threshold, never to score.
     """
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = [hashed_words(t.as_py()).tobytes() for t in batch.column(3)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(words, pa.binary())], names=["doc_id", "toxic", "lang", "words"])
-
-    sample = labelled_sample(docs, labels, training_row).select("doc_id", "toxic", "lang", "text")
-    table = sample.mapInArrow(hashed, "doc_id long, toxic int, lang string, words binary").toArrow().sort_by("doc_id")
-    toxic = table["toxic"].to_numpy().astype(np.int64)
-    texts = [np.frombuffer(w.as_py(), np.int64) for w in table["words"]]
-    if len({*toxic}) < 2:
+    held = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(CALIBRATION_SHARE)) == 0
+    rows = staged(labelled_documents(docs, labels, training_row).withColumn("held", held))
+    # At most four rows.
+    sizes = rows.groupBy("held", "toxic").agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("bytes")).collect()
+    if len({size.toxic for size in sizes}) < 2:
         return None
-    held = np.arange(len(toxic)) % CALIBRATION_SHARE == 0
-    if len({*toxic[~held]}) < 2:
-        held[:] = False
-    model = fit([t for t, h in zip(texts, held) if not h], toxic[~held])
-    scores = np.array([model.score(t) for t, h in zip(texts, held) if h])
-    languages, truth = np.array(table["lang"].to_pylist(), object)[held], toxic[held]
-    for language in [None, *sorted({*languages} - {None})]:
-        rows = languages == language if language is not None else np.ones(len(truth), bool)
-        enough = min(truth[rows].sum(), (1 - truth[rows]).sum()) >= MIN_CALIBRATION
-        model.thresholds[language] = best_threshold(scores[rows], truth[rows]) if enough else model.thresholds.get(None, THRESHOLD)
+    fitted, calibration = rows.where("not held"), rows.where("held")
+    if len({size.toxic for size in sizes if not size.held}) < 2:
+        fitted, calibration = rows, rows.limit(0)
+    else:
+        sizes = [size for size in sizes if not size.held]
+    documents = np.array([sum(size.n for size in sizes if size.toxic == label) for label in (0, 1)])
+    parts = max(-(-int(documents.sum()) // PART_DOCUMENTS), -(-sum(size.bytes for size in sizes) // PART_BYTES), 1)
+    start = _start(_feature_counts(fitted), documents)
+    model = _fit_parts(fitted, start, parts, min(1.0, 2 * documents[1] / documents[0]))
+    model.thresholds = _thresholds(calibration, model)
     return model
 
 
