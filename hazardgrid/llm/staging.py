@@ -33,11 +33,18 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     every task, so that the texts stay where they are; beyond, both sides are joined by id.
     """
     rejected = staged(ids.select("doc_id").where("doc_id is not null").distinct())
-    small = rejected.count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(rejected) if small else rejected, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(sized(rejected, BROADCAST_IDS), "doc_id", "left_anti").select(docs.columns)
+
+
+def sized(written: DataFrame, most: int) -> DataFrame:
+    """``written`` for a join: sent to every task if it has at most ``most`` rows, else sorted and merged by its keys.
+
+    Rows are counted, because Spark would go by the size of the files: repeated values hardly take space there, but
+    each row takes memory once it is sent, in Spark's driver too.
+    """
+    return F.broadcast(written) if written.count() <= most else written.hint("merge")
 
 
 def lookup(df: DataFrame, most: int = BROADCAST_IDS) -> DataFrame:
     """``df`` written once, for a join: sent to every task if it has at most ``most`` rows, else joined by its keys."""
-    written = staged(df)
-    return F.broadcast(written) if written.count() <= most else written
+    return sized(staged(df), most)
