@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .staging import staged, without_ids
+from .staging import lookup, staged, without_ids
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
+#: Fingerprints whose classes are sent to every task at most, about 10 MB.
+BROADCAST_CLASSES = 100_000
 
 _GENERATOR = 0b101011100011  # of the perfect binary Golay code: 23 bits, 12 of them data, distance 7
 _FINGERPRINTS = pa.schema([("doc_id", pa.int64()), ("fingerprint", pa.int64())])
@@ -136,7 +138,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     one = _keyed(prints, probe=False).withColumnRenamed("fingerprint", "a")
     other = _keyed(prints, probe=True).withColumnRenamed("fingerprint", "b")
     near = (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    found = one.join(other, "key").where(near)
+    found = one.join(other.hint("merge"), "key").where(near)
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -145,10 +147,11 @@ def _classes(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
     prints = staged(fingerprints(docs, words))
     groups = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     roots = components(fingerprint_links(groups, max_bits))
-    linked = groups.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    linked = groups.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
     linked = linked.withColumn("root", F.coalesce("root", "fingerprint"))
     least = linked.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(linked.join(least, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+    classes = linked.join(least.hint("merge"), "root").select("fingerprint", "root", "component_id")
+    return prints.join(lookup(classes, BROADCAST_CLASSES), "fingerprint")
 
 
 def near_duplicate_classes(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import xxhash
 
+from hazardgrid.llm.components import components
 from hazardgrid.llm.simhash import GolayKeys, fingerprint, fingerprint_links, fuzzy_keys, near_duplicate_classes, one_of_each_class
 
 
@@ -73,3 +74,18 @@ def test_classes_and_survivors(make_docs, odd_rows):
     survivors = {c for d, _, c in want if d is not None}
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(survivors)
     assert near_duplicate_classes(docs.limit(0)).count() == one_of_each_class(docs.limit(0)).count() == 0
+
+
+def test_many_documents_are_not_sent_to_every_task(spark, make_docs, monkeypatch):
+    monkeypatch.setattr("hazardgrid.llm.simhash.BROADCAST_CLASSES", 3)
+    docs = make_docs(*[(k, f"text {k % 5} of several, some of them copies") for k in range(40)])
+    classes = near_duplicate_classes(docs)
+    assert "Broadcast" not in classes._jdf.queryExecution().executedPlan().toString()
+    assert len({r.component_id for r in classes.collect()}) == len({r.fingerprint for r in classes.collect()}) == 5
+
+
+def test_components_of_few_and_many_links(spark, monkeypatch):
+    links = spark.createDataFrame([(k, k + 1) for k in range(20)] + [(30, k) for k in range(31, 50)], "a long, b long")
+    for most in (100, 3):
+        monkeypatch.setattr("hazardgrid.llm.components.BROADCAST_LINKS", most)
+        assert {tuple(r) for r in components(links).collect()} == {(k, 0) for k in range(21)} | {(k, 30) for k in range(30, 50)}
