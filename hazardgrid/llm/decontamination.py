@@ -7,11 +7,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.parse import with_computed_once
+
 #: Words looked at (1) and ignored (0). Among 15 aligned words with any three replaced, one of the masks fits somewhere.
 MASKS = ("10100100111", "1110111", "11101000011")
 #: An overlap is this many aligned words of which at least ``MIN_EQUAL`` are equal.
 OVERLAP_WORDS = 15
 MIN_EQUAL = 12
+#: A window around a seed starts at most this many words before it.
+BEFORE = OVERLAP_WORDS - min(map(len, MASKS))
 #: Benchmark words searched for at once; each block of this size is broadcast and the corpus read again.
 BLOCK_WORDS = 200_000
 
@@ -32,13 +36,22 @@ def _whole(array: Column, at: Column, size: int) -> Column:
     return F.xxhash64(F.lit(-size), *[F.get(array, at + k) for k in range(size)])
 
 
-def _best_overlap(item: Column, doc: Column, seed: Column, shift: Column) -> Column:
-    """(equal words, start in the item) of the best window of ``OVERLAP_WORDS`` item words around a seed."""
-    width = F.least(F.lit(OVERLAP_WORDS), F.size(item))
-    first = F.greatest(F.lit(0), seed - OVERLAP_WORDS + min(map(len, MASKS)))
-    last = F.greatest(first, F.least(seed, F.size(item) - width))
-    equal = lambda start: F.size(F.filter(F.sequence(start, start + width - 1), lambda k: F.get(item, k) == F.get(doc, k + shift)))
-    return F.array_max(F.transform(F.sequence(first, last), lambda start: F.struct(equal(start).alias("equal"), (-start).alias("back"))))
+def _equal_words(item: Column, doc: Column, seed: Column, at: Column) -> Column:
+    """Which words around a seed are equal in item and document, as bits; the first stands for the word ``BEFORE`` places ahead of it."""
+    same = lambda k: F.get(item, seed + (k - BEFORE)) == F.get(doc, at + (k - BEFORE))
+    return reduce(Column.__add__, [F.when(same(k), F.lit(1 << k)).otherwise(F.lit(0)) for k in range(BEFORE + OVERLAP_WORDS)])
+
+
+def _best_overlap(same: Column, size: Column, seed: Column) -> Column:
+    """(equal words, minus the start in the item) of the best window of ``OVERLAP_WORDS`` item words around a seed."""
+    width = F.least(F.lit(OVERLAP_WORDS), size)
+
+    def window(k: int) -> Column:
+        start = seed + (k - BEFORE)
+        equal = F.bit_count(F.shiftright(same, k).bitwiseAND(F.lit((1 << OVERLAP_WORDS) - 1)))
+        return F.when((start >= 0) & (start <= size - width), F.struct(equal.alias("equal"), (-start).alias("back")))
+
+    return F.greatest(*[window(k) for k in range(BEFORE + 1)])
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -70,8 +83,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             exact = starts.where((F.size("item") == n) & (F.col("item_at") == 0))
             seeds = seeds.unionByName(exact.select("key", "item_at", _whole(F.col("item"), F.col("item_at"), n).alias("seed")))
         hits = probes.join(F.broadcast(seeds), "seed").join(F.broadcast(part), "key")
-        best = _best_overlap(F.col("item"), F.col("doc"), F.col("item_at"), F.col("at") - F.col("item_at"))
-        found = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), F.size("item").alias("n"), best.alias("best"))
+        # Words are compared in generated code, without a function of array elements, so that no hit holds a copy of its document.
+        compared = with_computed_once(hits, _same=_equal_words(F.col("item"), F.col("doc"), F.col("item_at"), F.col("at"))).select(
+            "doc_id", "item_id", "item_at", "_same", (F.col("at") - F.col("item_at")).alias("shift"), F.size("item").alias("n"))
+        found = with_computed_once(compared, best=_best_overlap(F.col("_same"), F.col("n"), F.col("item_at")))
         needed = F.least(F.lit(MIN_EQUAL), F.col("n"))
         start = (F.col("shift") - F.col("best.back")).alias("first_word")
         return found.where(F.col("best.equal") >= needed).select(

@@ -57,3 +57,9 @@ def test_place(spark, make_docs):
     item = " ".join(f"q{k}" for k in range(20))
     rows = benchmark_overlaps(make_docs((1, f"a b c {item} d e"), (1, f"a b c {item} d e")), spark.createDataFrame([(9, item)], "item_id int, text string")).collect()
     assert [tuple(r) for r in rows] == [(1, 9, 3, 23, 15)]
+
+
+def test_a_text_full_of_hits(spark, make_docs):
+    # Made up: each of 30,000 words is a hit; a copy of the text for each would take gigabytes.
+    found = benchmark_overlaps(make_docs((1, "yes " * 30_000)), spark.createDataFrame([(1, "yes")], "item_id int, text string"))
+    assert [tuple(r) for r in found.collect()] == [(1, 1, 0, 30_000, 1)]
