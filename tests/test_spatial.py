@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hazardgrid.functions.geo import project_point
 from hazardgrid.operators.spatial import lines_points_within, nearest_within, points_points_within
+from hazardgrid.plans import alerts as AP
 from hazardgrid.plans import hazards as HP
 from hazardgrid.plans import routes as RP
 from hazardgrid.plans.common import DEFAULT_AS_OF, live_hazards
@@ -137,6 +138,12 @@ def test_matches_stay_where_the_corridor_join_finds_them(spark, sf001):
     assert "Exchange" not in above and "Aggregate" not in above
 
 
+def test_matches_are_gathered_by_route_without_moving_them(spark, sf001):
+    for gathered in (RP.route_assessment(spark, sf001), AP.route_alerts(spark, sf001)):
+        plan = gathered._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan[plan.index("Aggregate(keys=[_place"):plan.index("SortMergeJoin [_place")]
+
+
 def test_a_line_meets_a_point_once_at_the_least_distance(spark):
     point = "struct<lon:double,lat:double>"
     # Made-up bends around one place: every segment is near the point, some of them twice in its cell.
