@@ -12,7 +12,7 @@ from hazardgrid.operators.spatial import lines_points_within, nearest_within, po
 from hazardgrid.plans import alerts as AP
 from hazardgrid.plans import hazards as HP
 from hazardgrid.plans import routes as RP
-from hazardgrid.plans.analysis import hazard_exposure_by_type
+from hazardgrid.plans.analysis import hazard_exposure_by_type, score_parity_report
 from hazardgrid.plans.common import DEFAULT_AS_OF, live_hazards
 
 
@@ -140,8 +140,8 @@ def test_matches_stay_where_the_corridor_join_finds_them(spark, sf001):
 
 
 def test_matches_are_gathered_by_route_without_moving_them(spark, sf001):
-    for gathered in (RP.route_assessment(spark, sf001), AP.route_alerts(spark, sf001), hazard_exposure_by_type(spark, sf001)):
-        plan = gathered._jdf.queryExecution().executedPlan().toString()
+    for query in (RP.route_assessment, AP.route_alerts, hazard_exposure_by_type, score_parity_report):
+        plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan[plan.index("Aggregate(keys=[_place"):plan.index("SortMergeJoin [_place")]
 
 
