@@ -9,6 +9,7 @@ import pytest
 from hazardgrid.functions.geo import project_point
 from hazardgrid.operators.paths import cheapest_paths, components, street_links
 from hazardgrid.plans import walking
+from hazardgrid.sources.sinks import Rounds, path_exists
 
 AS_OF = "2026-03-27T13:30:00Z"
 
@@ -27,6 +28,17 @@ def least_costs(edges, start):
     return best
 
 
+def test_rounds_keep_only_their_newest_state(spark):
+    """Files of earlier rounds, and what was shuffled for them, are gone once a round is written."""
+    rounds, rows = Rounds(), spark.range(100)
+    folders = []
+    for _ in range(3):
+        rows = rounds.written(rows.groupBy((rows["id"] + 1).alias("id")).count().select("id"))
+        folders.append(rows.inputFiles()[0].rsplit("/", 1)[0])
+    assert [path_exists(spark, folder) for folder in folders] == [False, False, True]
+    assert sorted(r["id"] for r in rows.collect()) == list(range(3, 103))
+
+
 def test_components_of_chains_and_pairs(spark):
     order = list(range(60))
     random.Random(5).shuffle(order)
