@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hazardgrid.functions.geo import project_point
+from hazardgrid.operators import alerts as A
 from hazardgrid.operators.spatial import lines_points_within, nearest_within, points_points_within
 from hazardgrid.plans import alerts as AP
 from hazardgrid.plans import hazards as HP
@@ -145,6 +146,20 @@ def test_matches_are_gathered_by_route_without_moving_them(spark, sf001):
         assert "Exchange" not in plan[plan.index("Aggregate(keys=[_place"):plan.index("SortMergeJoin [_place")]
 
 
+def test_sent_pairs_come_to_the_matches(spark, sf001, monkeypatch):
+    """Whether few or many pairs were sent, the matches aren't moved and the answer is the same."""
+    for query in (AP.cooldown_filter, AP.alert_cycle_replay):
+        few = query(spark, sf001)
+        with monkeypatch.context() as patch:
+            patch.setattr(A, "BROADCAST_PAIRS", 0)
+            many = query(spark, sf001)
+        for found in (few, many):
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            assert "Exchange" not in plan[:plan.index("SortMergeJoin [_place")]
+        assert "ShuffledHashJoin [_place" in many._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, few.collect())) == sorted(map(str, many.collect())) != []
+
+
 def test_a_line_meets_a_point_once_at_the_least_distance(spark):
     point = "struct<lon:double,lat:double>"
     # Made-up bends around one place: every segment is near the point, some of them twice in its cell.
