@@ -57,6 +57,22 @@ def test_cooldown_edges_and_two_routes_of_one_user(spark):
     assert payload["s1"]["tag"] == "route-s1"
 
 
+def test_hazards_of_a_user_are_found_once(spark, sf001):
+    """However many routes of a user pass a hazard, it comes once, without moving and sorting out all matches."""
+    hazards, subs = _scene(spark)
+    # Made up for the test: two rows share a key, one lies elsewhere.
+    twin = spark.createDataFrame([_hazard(0, -87.6300, 41.8845), _hazard(8, -87.7, 41.9)], HAZARDS).withColumn("id", F.concat(F.lit("twin-"), "id"))
+    found = A.users_alertable_hazards(A.alertable(subs), hazards.unionByName(twin)).collect()
+    assert sorted((r["user_id"], r["source_id"]) for r in found) == [("u1", f"PERMIT-{i}") for i in range(7)] + [("u1", "TRAFFIC-9")]
+
+    saved, live = A.alertable(spark.read.parquet(f"{sf001}/route_subscriptions.parquet")), AP.live_hazards(spark, sf001, AS_OF)
+    pairs = A.users_alertable_hazards(saved, live)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("SortMergeJoin [_place")]
+    want = A.subscription_matches(saved, live).select("user_id", "source_id").distinct()
+    assert sorted(map(tuple, pairs.collect())) == sorted(map(tuple, want.collect())) != []
+
+
 def test_alert_cycle_replay_and_cooldown_on_real_tables(spark, sf001, root):
     first = AP.run_alert_cycle(spark, sf001, run_id="r1", root=root)
     n_out = first["outbox"].count()
