@@ -1,6 +1,7 @@
 """The tables of a running service: parts that are rewritten, read and dropped alone, and alerts on new hazards."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from hazardgrid.operators.merges import upsert_hazards
 from hazardgrid.plans import alerts as AP
 from hazardgrid.plans import hazards as HP
 from hazardgrid.plans import operations
+from hazardgrid.sources.sinks import commit_version
 from hazardgrid.sources.tables import ALERT_LOG, HAZARD_COLUMNS, HAZARDS, SUBSCRIPTIONS
 from hazardgrid.streaming.alerts import run_alert_stream
 
@@ -122,3 +124,22 @@ def test_a_replayed_morning_ingests_alerts_and_resumes(spark, sf0001, root):
     schools = HP.active_schools(spark, sf0001).count()
     assert table.read(table.version()).where("type = 'SCHOOL' and expires_at > timestamp'2026-03-27T12:30:00Z'").count() == schools
     assert history.read(history.version()).where("run_id is not null").count() == found.count()
+
+
+def test_stored_tables_release_what_was_shuffled_for_them(spark, root):
+    """A service writes tables for days; files of finished shuffles would fill the local disks."""
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "shuffle_" in name}
+
+    before = shuffled()
+    rows = spark.range(1000).selectExpr("cast(id % 7 as string) as source_id").groupBy("source_id").count()
+    written = commit_version(spark, rows, "counts", "run", root)[0]
+    matches = R.match_table(spark, root)
+    matches.append("run", rows.selectExpr("'s' as subscription_id", "source_id", "1.0D as distance_m"))
+    for _ in range(50):
+        if not shuffled() - before:
+            break
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert written.count() == matches.read(matches.version()).count() == 7

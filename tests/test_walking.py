@@ -29,7 +29,7 @@ def least_costs(edges, start):
 
 
 def test_rounds_keep_only_their_newest_state(spark):
-    """Files of earlier rounds, and what was shuffled for them, are gone once a round is written."""
+    """Files of earlier rounds are gone once a round is written."""
     rounds, rows = Rounds(), spark.range(100)
     folders = []
     for _ in range(3):
